@@ -2,7 +2,8 @@
 
 Accepted input forms: epoch milliseconds as a JSON number or as digit text;
 ISO-8601 dates and date-times, where a missing zone means UTC; and RFC 1123
-dates.  Values keep millisecond precision.
+dates.  Values keep millisecond precision.  Parsing never depends on the
+session time zone.
 """
 
 from __future__ import annotations
@@ -10,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cdcbundle.functions.values import is_absent, truncate_toward_zero
+from cdcbundle.functions.values import STRING, is_absent, is_number, text_of, truncate_toward_zero
 
-# ISO-8601 calendar date, such as 2024-01-01.
-ISO_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$"
-# ISO-8601 date-time: optional seconds, any fraction, zone Z, +hh, +hhmm or +hh:mm.
-ISO_DATE_TIME = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2})(:[0-9]{2})?(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
-)
+# ISO-8601 date or date-time: a date, optionally followed by T, hours and
+# minutes, optional seconds and fraction, and a zone Z, +hh, +hhmm or +hh:mm.
+ISO_8601 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+ISO_MINUTES = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2})(Z|[+-]|$)"
+ISO_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 # RFC 1123, such as Mon, 01 Jan 2024 00:00:00 GMT.
 RFC_1123 = (
     r"^[A-Za-z]{3}, ([0-9]{1,2}) ([A-Za-z]{3}) ([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) "
@@ -33,16 +32,12 @@ MAX_EPOCH_MILLIS = 9223372036854775
 OUTPUT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
 
 
-def _iso_date_time(text: Column) -> Column:
-    g = [F.regexp_extract(text, ISO_DATE_TIME, i) for i in range(7)]
-    seconds = F.when(g[3] == "", F.lit(":00")).otherwise(g[3])
-    fraction = F.rpad(F.substring(g[4], 2, 3), 3, "0")
-    minutes = F.regexp_replace(g[6], ":", "")
-    zone = F.when(g[5].isin("", "Z"), F.lit("+00:00")).otherwise(
-        F.concat(F.substring(g[5], 1, 3), F.lit(":"), F.when(minutes == "", F.lit("00")).otherwise(minutes))
-    )
-    norm = F.concat(g[1], F.lit(" "), g[2], seconds, F.lit("."), fraction, zone)
-    return F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss.SSSXXX"))
+def _iso_8601(text: Column) -> Column:
+    """An ISO-8601 text already known to match ``ISO_8601``; no zone means UTC."""
+    with_seconds = F.regexp_replace(text, ISO_MINUTES, "$1:00$2")
+    dated = F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00"))).otherwise(with_seconds)
+    zoned = F.when(dated.rlike(ISO_ZONE), dated).otherwise(F.concat(dated, F.lit("Z")))
+    return zoned.try_cast("timestamp")
 
 
 def _rfc_1123(text: Column) -> Column:
@@ -58,21 +53,30 @@ def millis_to_timestamp(ms: Column) -> Column:
     return F.when(F.abs(ms) <= MAX_EPOCH_MILLIS, F.timestamp_millis(ms))
 
 
-def as_audit_date(x: Column, kind: Column) -> tuple[Column, Column]:
-    """An audit date field; returns ``(timestamp, bad)``."""
-    text = F.try_variant_get(x, "$", "string")
-    is_text = kind == "string"
-    millis = (
-        F.when(kind == "bigint", F.try_variant_get(x, "$", "bigint"))
-        .when(kind.isin("decimal", "double"), truncate_toward_zero(F.try_variant_get(x, "$", "double")))
-        .when(is_text & text.rlike(EPOCH_MILLIS_TEXT), text.try_cast("bigint"))
+def as_audit_date(v: Column, kind: Column) -> tuple[Column, Column]:
+    """An audit date field from a field's variant and kind; returns
+    ``(timestamp, bad)``."""
+    text = text_of(v)
+    from_text = (
+        F.when(text.rlike(EPOCH_MILLIS_TEXT), millis_to_timestamp(text.try_cast("bigint")))
+        .when(text.rlike(ISO_8601), _iso_8601(text))
+        .when(text.rlike(RFC_1123), _rfc_1123(text))
+    )
+    from_number = millis_to_timestamp(
+        F.coalesce(F.try_variant_get(v, "$", "bigint"), truncate_toward_zero(F.try_variant_get(v, "$", "double")).try_cast("bigint"))
     )
+    parsed = F.when(is_number(kind), from_number).when(kind == STRING, from_text)
+    value = F.date_trunc("MILLISECOND", parsed)
+    return value, ~is_absent(kind) & value.isNull()
+
+
+def audit_date_from_text(text: Column) -> tuple[Column, Column]:
+    """An audit date from its text (JSON text for numbers); returns
+    ``(timestamp, bad)``.  Null or missing is null and not bad."""
     parsed = (
-        F.when(millis.isNotNull(), millis_to_timestamp(millis))
-        .when(is_text & text.rlike(ISO_DATE), F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit("yyyy-MM-dd XXX")))
-        .when(is_text & text.rlike(ISO_DATE_TIME), _iso_date_time(text))
-        .when(is_text & text.rlike(RFC_1123), _rfc_1123(text))
+        F.when(text.rlike(EPOCH_MILLIS_TEXT), millis_to_timestamp(text.try_cast("bigint")))
+        .when(text.rlike(ISO_8601), _iso_8601(text))
+        .when(text.rlike(RFC_1123), _rfc_1123(text))
     )
-    value = F.when(~is_absent(kind), F.date_trunc("MILLISECOND", parsed))
-    bad = ~is_absent(kind) & parsed.isNull()
-    return value, bad
+    value = F.date_trunc("MILLISECOND", parsed)
+    return value, text.isNotNull() & value.isNull()

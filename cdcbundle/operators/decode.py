@@ -1,8 +1,16 @@
 """Strict decoding of change envelopes.
 
-Each payload is parsed once into a variant; every check and every typed field
-is then read from that variant with Spark's variant expressions, so decoding
-is a single narrow projection inside whole-stage code generation.
+Each payload is parsed once into a variant.  The fields are then read in a
+few narrow projections: the top level and each image or origin object as a
+map (for the names it holds), then every level as one struct of texts with a
+single variant cast, and last the typed values, the outcome, the typed
+envelope and the record key.  The decode is one whole-stage-codegen span with
+no Python in it, and no projection is wider than Spark's codegen field limit.
+
+The decoded columns leave through a one-row ``inline``.  Catalyst pushes
+filters through projections by inlining their expressions, so without this a
+filter on ``outcome`` would parse every payload a second time; filters on
+generator output stay above the generator.
 
 Outcome of a record, first match wins:
 
@@ -22,8 +30,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcbundle.functions.dates import as_audit_date
-from cdcbundle.functions.values import as_int32, as_int64, as_text, is_absent, json_kind
+from cdcbundle.functions.dates import audit_date_from_text
+from cdcbundle.functions.values import int32_from_text, int64_from_text, text_field
 from cdcbundle.schemas import (
     ENVELOPE_FIELDS,
     IMAGE_DATE_FIELDS,
@@ -39,144 +47,181 @@ UNKNOWN_FIELD = "unknown_field"
 TYPE_MISMATCH = "type_mismatch"
 ACCEPTED = "accepted"
 REJECT_REASONS = (MALFORMED, UNKNOWN_FIELD, TYPE_MISMATCH)
+OUTCOMES = (TOMBSTONE, MALFORMED, UNKNOWN_FIELD, TYPE_MISMATCH, ACCEPTED)
 
 DEFAULT_KEY = "defaultKey"
 
-_OBJECT = "map<string,variant>"
+_OBJECT_MAP = "map<string,variant>"
+_IMAGES = (("before", "b"), ("after", "a"))
+# Image fields read as text (value_json is carried as the variant it is).
+_IMAGE_LEAVES = [n for n in IMAGE_FIELDS if n != "value_json"]
+_SCALARS = ["op", "ts_ms", "transaction"]
 
 
-def _as_map(x: Column) -> Column:
-    return F.try_variant_get(x, "$", _OBJECT)
+def _text_struct(names) -> str:
+    return "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">"
 
 
-def _names(names) -> Column:
-    return F.array(*[F.lit(n) for n in names])
+# Every field of an image, of the origin and the envelope's scalars as text:
+# strings as sent, other scalars as JSON text, objects and arrays as JSON.
+_IMAGE_TEXT = _text_struct(_IMAGE_LEAVES)
+_SOURCE_TEXT = _text_struct(SOURCE_FIELDS)
+_SCALARS_TEXT = _text_struct(_SCALARS)
 
 
-def _unexpected(m: Column, allowed) -> Column:
-    return F.coalesce(F.array_except(F.map_keys(m), _names(allowed)), F.array().cast("array<string>"))
+def _as_object(x: Column) -> Column:
+    return F.try_variant_get(x, "$", _OBJECT_MAP)
 
 
-def _present(x: Column) -> Column:
-    return x.isNotNull() & ~F.is_variant_null(x)
-
-
-def _image_fields(m: Column, prefix: str):
-    cols, bads = [], []
-    for name in IMAGE_FIELDS:
-        x = m.getItem(name)
-        if name == "value_json":
-            cols.append(F.when(_present(x), x).alias(f"{prefix}{name}"))
-            continue
-        kind = json_kind(x)
-        if name in IMAGE_INT_FIELDS:
-            value, bad = as_int32(x, kind)
-        elif name in IMAGE_DATE_FIELDS:
-            value, bad = as_audit_date(x, kind)
-        else:
-            value, bad = as_text(x, kind)
-        cols.append(value.alias(f"{prefix}{name}"))
-        bads.append(bad)
-    return cols, bads
+def _unexpected(m: Column, allowed, prefix: str) -> Column:
+    names = F.coalesce(
+        F.array_except(F.map_keys(m), F.array(*[F.lit(n) for n in allowed])), F.array().cast("array<string>")
+    )
+    if not prefix:
+        return names
+    return F.transform(names, lambda n: F.concat(F.lit(prefix), n))
 
 
-def _any(flags) -> Column:
-    out = F.lit(False)
-    for f in flags:
-        out = out | F.coalesce(f, F.lit(False))
-    return out
+def _unwrap_payload(v: Column) -> Column:
+    """A top level holding exactly ``schema`` and ``payload`` becomes its payload."""
+    keys = F.map_keys(_as_object(v))
+    wrapped = F.coalesce(
+        (F.size(keys) == 2) & F.array_contains(keys, "schema") & F.array_contains(keys, "payload"), F.lit(False)
+    )
+    return F.when(wrapped, F.try_variant_get(v, "$.payload", "variant")).otherwise(v)
 
 
 def decode_envelopes(records: DataFrame, lenient: bool = False) -> DataFrame:
     """Classify and decode every record of the change topic.
 
-    Adds ``outcome`` (see the module docstring), ``message`` (the typed
-    envelope, null unless accepted), ``record_key`` (``<record_id>_<organization_id>``
-    of the current image, ``defaultKey`` without one; null unless accepted) and
-    ``unexpected_fields`` (the unexpected names found: ``NAME`` at envelope
-    level, ``image.NAME`` in either image, ``source.NAME`` in the origin).
+    ``records`` has at least ``value BINARY``; its columns are kept.  Adds
+    ``outcome`` (see the module docstring), ``message`` (the typed envelope,
+    null unless accepted), ``record_key`` (``<record_id>_<organization_id>`` of
+    the current image, ``defaultKey`` without one; null unless accepted) and
+    ``unexpected_fields`` (``NAME`` at envelope level, ``image.NAME`` in either
+    image, ``source.NAME`` in the origin; empty when the top level is not an
+    object).
 
     With ``lenient``, a top level holding exactly ``schema`` and ``payload`` is
-    replaced by its payload and unexpected names are ignored instead of
+    replaced by its payload, and unexpected names are ignored instead of
     rejecting the record.
     """
     ensure_decoding_conf(records.sparkSession)
     base = records.columns
+    typed = _typed_fields(_field_texts(_envelope_levels(records, lenient), base), base)
+    return _outcomes(typed, base, lenient)
+
+
+def _envelope_levels(records: DataFrame, lenient: bool) -> DataFrame:
+    """Parse once; split the top level into the envelope's fields and maps."""
+    base = records.columns
     text = F.col("value").cast("string")
-    parsed = records.withColumn(
-        "_json",
-        F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), F.try_parse_json(text)),
-    )
+    json = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), F.try_parse_json(text))
+    parsed = records.select(*base, json.alias("_v"))
     if lenient:
-        top = _as_map(F.col("_json"))
-        wrapped = F.coalesce(
-            F.size(F.map_keys(top)) == 2, F.lit(False)
-        ) & top.getItem("schema").isNotNull() & top.getItem("payload").isNotNull()
-        parsed = parsed.withColumn(
-            "_json", F.when(wrapped, F.try_variant_get(F.col("_json"), "$.payload", "variant")).otherwise(F.col("_json"))
-        )
-
-    level1 = parsed.select(
+        parsed = parsed.select(*base, _unwrap_payload(F.col("_v")).alias("_v"))
+    top = parsed.select(
         *base,
-        F.col("_json"),
-        _as_map(F.col("_json")).alias("_top"),
+        "_v",
+        (F.col("value").isNull() | F.coalesce(F.is_variant_null(F.col("_v")), F.lit(False))).alias("_tombstone"),
+        _as_object(F.col("_v")).alias("_top"),
     )
-    top = F.col("_top")
-    level2 = level1.select(
+    t = F.col("_top")
+    return top.select(
         *base,
-        F.col("_json"),
-        F.col("_top"),
-        *[top.getItem(n).alias(f"_v_{n}") for n in ENVELOPE_FIELDS],
-        _as_map(top.getItem("before")).alias("_bm"),
-        _as_map(top.getItem("after")).alias("_am"),
-        _as_map(top.getItem("source")).alias("_sm"),
+        "_v",
+        "_top",
+        "_tombstone",
+        t.isNull().alias("_malformed"),
+        _unexpected(t, ENVELOPE_FIELDS, "").alias("_unexpected_top"),
+        *[t.getItem(n).alias(f"_e_{n}") for n in ("before", "after", "source")],
+        *[_as_object(t.getItem(n)).alias(f"_{p}m") for n, p in _IMAGES],
+        _as_object(t.getItem("source")).alias("_sm"),
     )
 
-    b_cols, b_bad = _image_fields(F.col("_bm"), "_b_")
-    a_cols, a_bad = _image_fields(F.col("_am"), "_a_")
-    s_cols, s_bad = [], []
-    for name in SOURCE_FIELDS:
-        x = F.col("_sm").getItem(name)
-        value, bad = as_text(x, json_kind(x))
-        s_cols.append(value.alias(f"_s_{name}"))
-        s_bad.append(bad)
-    op_value, op_bad = as_text(F.col("_v_op"), json_kind(F.col("_v_op")))
-    ts_value, ts_bad = as_int64(F.col("_v_ts_ms"), json_kind(F.col("_v_ts_ms")))
-    tx_value, tx_bad = as_text(F.col("_v_transaction"), json_kind(F.col("_v_transaction")))
-    shape_bad = [
-        _present(F.col(f"_v_{n}")) & F.col(m).isNull()
-        for n, m in (("before", "_bm"), ("after", "_am"), ("source", "_sm"))
-    ]
-    unexpected = F.array_distinct(
+
+def _field_texts(levels: DataFrame, base) -> DataFrame:
+    """The unexpected names, the shape checks and the text of every field.
+
+    Each level is read with one variant cast to a struct of strings, which is
+    far cheaper than inspecting its fields one by one.
+    """
+    return levels.select(
+        *base,
+        "_tombstone",
+        "_malformed",
         F.concat(
-            _unexpected(top, ENVELOPE_FIELDS),
-            F.transform(_unexpected(F.col("_bm"), IMAGE_FIELDS), lambda n: F.concat(F.lit("image."), n)),
-            F.transform(_unexpected(F.col("_am"), IMAGE_FIELDS), lambda n: F.concat(F.lit("image."), n)),
-            F.transform(_unexpected(F.col("_sm"), SOURCE_FIELDS), lambda n: F.concat(F.lit("source."), n)),
-        )
+            F.col("_unexpected_top"),
+            _unexpected(F.col("_bm"), IMAGE_FIELDS, "image."),
+            _unexpected(F.col("_am"), IMAGE_FIELDS, "image."),
+            _unexpected(F.col("_sm"), SOURCE_FIELDS, "source."),
+        ).alias("_unexpected"),
+        *[
+            (F.col(f"_e_{n}").isNotNull() & ~F.is_variant_null(F.col(f"_e_{n}")) & F.col(f"_{p}m").isNull()).alias(
+                f"_shape_{p}"
+            )
+            for n, p in (("before", "b"), ("after", "a"), ("source", "s"))
+        ],
+        "_bm",
+        "_am",
+        "_sm",
+        "_top",
+        F.try_variant_get(F.col("_e_before"), "$", _IMAGE_TEXT).alias("_bt"),
+        F.try_variant_get(F.col("_e_after"), "$", _IMAGE_TEXT).alias("_at"),
+        F.try_variant_get(F.col("_e_source"), "$", _SOURCE_TEXT).alias("_st"),
+        F.try_variant_get(F.col("_v"), "$", _SCALARS_TEXT).alias("_et"),
     )
-    tombstone = F.col("value").isNull() | (F.col("_json").isNotNull() & F.is_variant_null(F.col("_json")))
-    level3 = level2.select(
+
+
+def _typed_fields(texts: DataFrame, base) -> DataFrame:
+    """Typed values of every field and one flag for any value of a wrong type."""
+    values, bads = {}, [F.col("_shape_b"), F.col("_shape_a"), F.col("_shape_s")]
+    for _, p in _IMAGES:
+        for f in _IMAGE_LEAVES:
+            text = F.col(f"_{p}t").getField(f)
+            if f in IMAGE_INT_FIELDS:
+                values[f"_{p}_{f}"], bad = int32_from_text(text)
+            elif f in IMAGE_DATE_FIELDS:
+                values[f"_{p}_{f}"], bad = audit_date_from_text(text)
+            else:
+                values[f"_{p}_{f}"], bad = text_field(text, F.col(f"_{p}m").getItem(f))
+            bads.append(bad)
+    for f in SOURCE_FIELDS:
+        values[f"_s_{f}"], bad = text_field(F.col("_st").getField(f), F.col("_sm").getItem(f))
+        bads.append(bad)
+    for f in ("op", "transaction"):
+        values[f"_e_{f}"], bad = text_field(F.col("_et").getField(f), F.col("_top").getItem(f))
+        bads.append(bad)
+    values["_e_ts_ms"], bad = int64_from_text(F.col("_et").getField("ts_ms"))
+    bads.append(bad)
+    any_bad = F.lit(False)
+    for b in bads:
+        any_bad = any_bad | F.coalesce(b, F.lit(False))
+    return texts.select(
         *base,
-        tombstone.alias("_tombstone"),
-        top.isNull().alias("_malformed"),
-        unexpected.alias("unexpected_fields"),
-        _any(shape_bad + b_bad + a_bad + s_bad + [op_bad, ts_bad, tx_bad]).alias("_bad"),
-        F.col("_bm").isNotNull().alias("_has_b"),
-        F.col("_am").isNotNull().alias("_has_a"),
-        F.col("_sm").isNotNull().alias("_has_s"),
-        *b_cols,
-        *a_cols,
-        *s_cols,
-        op_value.alias("_op"),
-        ts_value.alias("_ts_ms"),
-        tx_value.alias("_transaction"),
+        "_tombstone",
+        "_malformed",
+        "_unexpected",
+        any_bad.alias("_bad"),
+        *[F.col(f"_{p}m").isNotNull().alias(f"_has_{p}") for p in ("b", "a", "s")],
+        *[F.col(f"_{p}m").getItem("value_json").alias(f"_{p}_value_json") for _, p in _IMAGES],
+        *[c.alias(n) for n, c in values.items()],
     )
 
-    def image(prefix: str, present: str) -> Column:
-        return F.when(F.col(present), F.struct(*[F.col(f"{prefix}{n}").alias(n) for n in IMAGE_FIELDS]))
 
-    unknown = F.lit(False) if lenient else F.size(F.col("unexpected_fields")) > 0
+def _outcomes(typed: DataFrame, base, lenient: bool) -> DataFrame:
+    """Outcome, typed envelope and record key, behind a one-row ``inline``."""
+
+    def image(p: str) -> Column:
+        parts = []
+        for f in IMAGE_FIELDS:
+            c = F.col(f"_{p}_{f}")
+            if f == "value_json":
+                c = F.when(~F.is_variant_null(c), c)
+            parts.append(c.alias(f))
+        return F.when(F.col(f"_has_{p}"), F.struct(*parts))
+
+    unknown = F.lit(False) if lenient else F.size(F.col("_unexpected")) > 0
     outcome = (
         F.when(F.col("_tombstone"), F.lit(TOMBSTONE))
         .when(F.col("_malformed"), F.lit(MALFORMED))
@@ -185,27 +230,30 @@ def decode_envelopes(records: DataFrame, lenient: bool = False) -> DataFrame:
         .otherwise(F.lit(ACCEPTED))
     )
     message = F.struct(
-        image("_b_", "_has_b").alias("before"),
-        image("_a_", "_has_a").alias("after"),
+        image("b").alias("before"),
+        image("a").alias("after"),
         F.when(F.col("_has_s"), F.struct(*[F.col(f"_s_{n}").alias(n) for n in SOURCE_FIELDS])).alias("source"),
-        F.col("_op").alias("op"),
-        F.col("_ts_ms").alias("ts_ms"),
-        F.col("_transaction").alias("transaction"),
+        F.col("_e_op").alias("op"),
+        F.col("_e_ts_ms").alias("ts_ms"),
+        F.col("_e_transaction").alias("transaction"),
     )
-    level4 = level3.select(*base, outcome.alias("outcome"), message.alias("_message"), "unexpected_fields")
-    accepted = F.col("outcome") == ACCEPTED
-    current = F.coalesce(F.col("_message.after"), F.col("_message.before"))
-    key = F.when(
-        current.isNotNull(),
-        F.concat(current.getField("record_id").cast("string"), F.lit("_"), current.getField("organization_id").cast("string")),
-    ).otherwise(F.lit(DEFAULT_KEY))
-    return level4.select(
-        *base,
-        "outcome",
-        F.when(accepted, F.col("_message")).alias("message"),
+
+    def key_of(p: str) -> Column:
+        return F.concat(
+            F.col(f"_{p}_record_id").cast("string"), F.lit("_"), F.col(f"_{p}_organization_id").cast("string")
+        )
+
+    key = F.when(F.col("_has_a"), key_of("a")).when(F.col("_has_b"), key_of("b")).otherwise(F.lit(DEFAULT_KEY))
+    accepted = outcome == ACCEPTED
+    decoded = F.struct(
+        outcome.alias("outcome"),
+        F.when(accepted, message).alias("message"),
         F.when(accepted, key).alias("record_key"),
-        "unexpected_fields",
+        F.when(F.col("_malformed"), F.array().cast("array<string>"))
+        .otherwise(F.array_distinct(F.col("_unexpected")))
+        .alias("unexpected_fields"),
     )
+    return typed.select(*base, F.inline(F.array(decoded)))
 
 
 def current_image(message: Column | None = None) -> Column:
@@ -216,4 +264,6 @@ def current_image(message: Column | None = None) -> Column:
 
 def image_key(image: Column) -> Column:
     """``<record_id>_<organization_id>`` of an image (null for a null image)."""
-    return F.concat(image.getField("record_id").cast("string"), F.lit("_"), image.getField("organization_id").cast("string"))
+    return F.concat(
+        image.getField("record_id").cast("string"), F.lit("_"), image.getField("organization_id").cast("string")
+    )
