@@ -30,8 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcbundle.functions.dates import audit_date_from_text
-from cdcbundle.functions.values import int32_from_text, int64_from_text, text_field
+from cdcbundle.functions import sqlexpr as sql
 from cdcbundle.schemas import (
     ENVELOPE_FIELDS,
     IMAGE_DATE_FIELDS,
@@ -69,26 +68,24 @@ _SOURCE_TEXT = _text_struct(SOURCE_FIELDS)
 _SCALARS_TEXT = _text_struct(_SCALARS)
 
 
-def _as_object(x: Column) -> Column:
-    return F.try_variant_get(x, "$", _OBJECT_MAP)
+def _as_object(x: str) -> str:
+    return f"try_variant_get({x}, '$', '{_OBJECT_MAP}')"
 
 
-def _unexpected(m: Column, allowed, prefix: str) -> Column:
-    names = F.coalesce(
-        F.array_except(F.map_keys(m), F.array(*[F.lit(n) for n in allowed])), F.array().cast("array<string>")
-    )
-    if not prefix:
-        return names
-    return F.transform(names, lambda n: F.concat(F.lit(prefix), n))
+def _unexpected(m: str, allowed, prefix: str) -> str:
+    names = "array(" + ", ".join(f"'{n}'" for n in allowed) + ")"
+    found = f"coalesce(array_except(map_keys({m}), {names}), CAST(array() AS ARRAY<STRING>))"
+    return found if not prefix else f"transform({found}, n -> concat('{prefix}', n))"
 
 
-def _unwrap_payload(v: Column) -> Column:
+def _unwrap_payload(v: str) -> str:
     """A top level holding exactly ``schema`` and ``payload`` becomes its payload."""
-    keys = F.map_keys(_as_object(v))
-    wrapped = F.coalesce(
-        (F.size(keys) == 2) & F.array_contains(keys, "schema") & F.array_contains(keys, "payload"), F.lit(False)
+    keys = f"map_keys({_as_object(v)})"
+    wrapped = (
+        f"coalesce(size({keys}) = 2 AND array_contains({keys}, 'schema') "
+        f"AND array_contains({keys}, 'payload'), false)"
     )
-    return F.when(wrapped, F.try_variant_get(v, "$.payload", "variant")).otherwise(v)
+    return f"CASE WHEN {wrapped} THEN try_variant_get({v}, '$.payload', 'variant') ELSE {v} END"
 
 
 def decode_envelopes(records: DataFrame, lenient: bool = False) -> DataFrame:
@@ -114,29 +111,29 @@ def decode_envelopes(records: DataFrame, lenient: bool = False) -> DataFrame:
 
 def _envelope_levels(records: DataFrame, lenient: bool) -> DataFrame:
     """Parse once; split the top level into the envelope's fields and maps."""
-    base = records.columns
-    text = F.col("value").cast("string")
-    json = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), F.try_parse_json(text))
-    parsed = records.select(*base, json.alias("_v"))
+    base = [f"`{c}`" for c in records.columns]
+    parsed = records.selectExpr(
+        *base,
+        "CASE WHEN value IS NOT NULL AND is_valid_utf8(CAST(value AS STRING)) "
+        "THEN try_parse_json(CAST(value AS STRING)) END AS _v",
+    )
     if lenient:
-        parsed = parsed.select(*base, _unwrap_payload(F.col("_v")).alias("_v"))
-    top = parsed.select(
+        parsed = parsed.selectExpr(*base, f"{_unwrap_payload('_v')} AS _v")
+    top = parsed.selectExpr(
         *base,
         "_v",
-        (F.col("value").isNull() | F.coalesce(F.is_variant_null(F.col("_v")), F.lit(False))).alias("_tombstone"),
-        _as_object(F.col("_v")).alias("_top"),
+        "value IS NULL OR coalesce(is_variant_null(_v), false) AS _tombstone",
+        f"{_as_object('_v')} AS _top",
     )
-    t = F.col("_top")
-    return top.select(
+    return top.selectExpr(
         *base,
         "_v",
         "_top",
         "_tombstone",
-        t.isNull().alias("_malformed"),
-        _unexpected(t, ENVELOPE_FIELDS, "").alias("_unexpected_top"),
-        *[t.getItem(n).alias(f"_e_{n}") for n in ("before", "after", "source")],
-        *[_as_object(t.getItem(n)).alias(f"_{p}m") for n, p in _IMAGES],
-        _as_object(t.getItem("source")).alias("_sm"),
+        "_top IS NULL AS _malformed",
+        f"{_unexpected('_top', ENVELOPE_FIELDS, '')} AS _unexpected_top",
+        *[f"_top['{n}'] AS _e_{n}" for n in ("before", "after", "source")],
+        *[f"{_as_object(f'_top[{chr(39)}{n}{chr(39)}]')} AS _{p}m" for n, p in (*_IMAGES, ("source", "s"))],
     )
 
 
@@ -146,114 +143,124 @@ def _field_texts(levels: DataFrame, base) -> DataFrame:
     Each level is read with one variant cast to a struct of strings, which is
     far cheaper than inspecting its fields one by one.
     """
-    return levels.select(
-        *base,
+    unexpected = ", ".join(
+        [
+            "_unexpected_top",
+            _unexpected("_bm", IMAGE_FIELDS, "image."),
+            _unexpected("_am", IMAGE_FIELDS, "image."),
+            _unexpected("_sm", SOURCE_FIELDS, "source."),
+        ]
+    )
+    return levels.selectExpr(
+        *[f"`{c}`" for c in base],
         "_tombstone",
         "_malformed",
-        F.concat(
-            F.col("_unexpected_top"),
-            _unexpected(F.col("_bm"), IMAGE_FIELDS, "image."),
-            _unexpected(F.col("_am"), IMAGE_FIELDS, "image."),
-            _unexpected(F.col("_sm"), SOURCE_FIELDS, "source."),
-        ).alias("_unexpected"),
+        f"concat({unexpected}) AS _unexpected",
         *[
-            (F.col(f"_e_{n}").isNotNull() & ~F.is_variant_null(F.col(f"_e_{n}")) & F.col(f"_{p}m").isNull()).alias(
-                f"_shape_{p}"
-            )
+            f"_e_{n} IS NOT NULL AND NOT is_variant_null(_e_{n}) AND _{p}m IS NULL AS _shape_{p}"
             for n, p in (("before", "b"), ("after", "a"), ("source", "s"))
         ],
         "_bm",
         "_am",
         "_sm",
         "_top",
-        F.try_variant_get(F.col("_e_before"), "$", _IMAGE_TEXT).alias("_bt"),
-        F.try_variant_get(F.col("_e_after"), "$", _IMAGE_TEXT).alias("_at"),
-        F.try_variant_get(F.col("_e_source"), "$", _SOURCE_TEXT).alias("_st"),
-        F.try_variant_get(F.col("_v"), "$", _SCALARS_TEXT).alias("_et"),
+        f"try_variant_get(_e_before, '$', '{_IMAGE_TEXT}') AS _bt",
+        f"try_variant_get(_e_after, '$', '{_IMAGE_TEXT}') AS _at",
+        f"try_variant_get(_e_source, '$', '{_SOURCE_TEXT}') AS _st",
+        f"try_variant_get(_v, '$', '{_SCALARS_TEXT}') AS _et",
     )
 
 
 def _typed_fields(texts: DataFrame, base) -> DataFrame:
-    """Typed values of every field and one flag for any value of a wrong type."""
-    values, bads = {}, [F.col("_shape_b"), F.col("_shape_a"), F.col("_shape_s")]
-    for _, p in _IMAGES:
-        for f in _IMAGE_LEAVES:
-            text = F.col(f"_{p}t").getField(f)
-            if f in IMAGE_INT_FIELDS:
-                values[f"_{p}_{f}"], bad = int32_from_text(text)
-            elif f in IMAGE_DATE_FIELDS:
-                values[f"_{p}_{f}"], bad = audit_date_from_text(text)
-            else:
-                values[f"_{p}_{f}"], bad = text_field(text, F.col(f"_{p}m").getItem(f))
-            bads.append(bad)
-    for f in SOURCE_FIELDS:
-        values[f"_s_{f}"], bad = text_field(F.col("_st").getField(f), F.col("_sm").getItem(f))
-        bads.append(bad)
-    for f in ("op", "transaction"):
-        values[f"_e_{f}"], bad = text_field(F.col("_et").getField(f), F.col("_top").getItem(f))
-        bads.append(bad)
-    values["_e_ts_ms"], bad = int64_from_text(F.col("_et").getField("ts_ms"))
-    bads.append(bad)
-    any_bad = F.lit(False)
-    for b in bads:
-        any_bad = any_bad | F.coalesce(b, F.lit(False))
-    return texts.select(
-        *base,
+    """Typed values of every field, then one flag for any value of a wrong type.
+
+    Fields of one kind are coerced together: their texts form an array and one
+    ``transform`` applies the coercion (:mod:`cdcbundle.functions.sqlexpr`),
+    so each coercion appears once in the plan however many fields use it.
+    """
+    ints = [(p, f) for _, p in _IMAGES for f in _IMAGE_LEAVES if f in IMAGE_INT_FIELDS]
+    dates = [(p, f) for _, p in _IMAGES for f in _IMAGE_LEAVES if f in IMAGE_DATE_FIELDS]
+    strings = [(f"_{p}t.`{f}`", f"_{p}m['{f}']", f"_{p}_{f}") for _, p in _IMAGES for f in _IMAGE_LEAVES
+               if f not in IMAGE_INT_FIELDS and f not in IMAGE_DATE_FIELDS]
+    strings += [(f"_st.`{f}`", f"_sm['{f}']", f"_s_{f}") for f in SOURCE_FIELDS]
+    strings += [(f"_et.`{f}`", f"_top['{f}']", f"_e_{f}") for f in ("op", "transaction")]
+
+    def array_of(items):
+        return "array(" + ", ".join(items) + ")"
+
+    int_texts = array_of(f"_{p}t.`{f}`" for p, f in ints)
+    date_texts = array_of(f"_{p}t.`{f}`" for p, f in dates)
+    string_items = array_of(f"named_struct('t', {t}, 'v', {v})" for t, v, _ in strings)
+    typed = texts.selectExpr(
+        *[f"`{c}`" for c in base],
         "_tombstone",
         "_malformed",
         "_unexpected",
-        any_bad.alias("_bad"),
-        *[F.col(f"_{p}m").isNotNull().alias(f"_has_{p}") for p in ("b", "a", "s")],
-        *[F.col(f"_{p}m").getItem("value_json").alias(f"_{p}_value_json") for _, p in _IMAGES],
-        *[c.alias(n) for n, c in values.items()],
+        "_shape_b OR _shape_a OR _shape_s AS _shape_bad",
+        *[f"_{p}m IS NOT NULL AS _has_{p}" for p in ("b", "a", "s")],
+        *[f"_{p}m['value_json'] AS _{p}_value_json" for _, p in _IMAGES],
+        f"transform({int_texts}, t -> {sql.int32('t')}) AS _ints",
+        f"{date_texts} AS _date_texts",
+        f"transform({date_texts}, t -> {sql.audit_date('t')}) AS _dates",
+        f"transform({string_items}, x -> named_struct('bad', {sql.container('x.t', 'x.v')}, 't', x.t)) AS _strings",
+        f"{sql.int64('_et.ts_ms')} AS _e_ts_ms",
+        "_et.ts_ms IS NOT NULL AS _ts_sent",
+    )
+    bad = (
+        "_shape_bad OR exists(_ints, x -> x IS NULL) "
+        "OR exists(arrays_zip(_date_texts, _dates), z -> z._date_texts IS NOT NULL AND z._dates IS NULL) "
+        "OR exists(_strings, x -> x.bad) OR (_ts_sent AND _e_ts_ms IS NULL)"
+    )
+    return typed.selectExpr(
+        *[f"`{c}`" for c in base],
+        "_tombstone",
+        "_malformed",
+        "_unexpected",
+        f"coalesce({bad}, false) AS _bad",
+        *[f"_has_{p}" for p in ("b", "a", "s")],
+        *[f"_{p}_value_json" for _, p in _IMAGES],
+        *[f"_ints[{i}] AS _{p}_{f}" for i, (p, f) in enumerate(ints)],
+        *[f"_dates[{i}] AS _{p}_{f}" for i, (p, f) in enumerate(dates)],
+        *[f"CASE WHEN NOT _strings[{i}].bad THEN _strings[{i}].t END AS {name}" for i, (_, _, name) in enumerate(strings)],
+        "_e_ts_ms",
     )
 
 
 def _outcomes(typed: DataFrame, base, lenient: bool) -> DataFrame:
     """Outcome, typed envelope and record key, behind a one-row ``inline``."""
 
-    def image(p: str) -> Column:
+    def image(p: str) -> str:
         parts = []
         for f in IMAGE_FIELDS:
-            c = F.col(f"_{p}_{f}")
+            c = f"_{p}_{f}"
             if f == "value_json":
-                c = F.when(~F.is_variant_null(c), c)
-            parts.append(c.alias(f))
-        return F.when(F.col(f"_has_{p}"), F.struct(*parts))
-
-    unknown = F.lit(False) if lenient else F.size(F.col("_unexpected")) > 0
+                c = f"CASE WHEN NOT is_variant_null({c}) THEN {c} END"
+            parts.append(f"'{f}', {c}")
+        return f"CASE WHEN _has_{p} THEN named_struct({', '.join(parts)}) END"
+
+    source = "CASE WHEN _has_s THEN named_struct(" + ", ".join(f"'{n}', _s_{n}" for n in SOURCE_FIELDS) + ") END"
+    message = (
+        f"named_struct('before', {image('b')}, 'after', {image('a')}, 'source', {source}, "
+        "'op', _e_op, 'ts_ms', _e_ts_ms, 'transaction', _e_transaction)"
+    )
+    unknown = "false" if lenient else "size(_unexpected) > 0"
     outcome = (
-        F.when(F.col("_tombstone"), F.lit(TOMBSTONE))
-        .when(F.col("_malformed"), F.lit(MALFORMED))
-        .when(unknown, F.lit(UNKNOWN_FIELD))
-        .when(F.col("_bad"), F.lit(TYPE_MISMATCH))
-        .otherwise(F.lit(ACCEPTED))
+        f"CASE WHEN _tombstone THEN '{TOMBSTONE}' WHEN _malformed THEN '{MALFORMED}' "
+        f"WHEN {unknown} THEN '{UNKNOWN_FIELD}' WHEN _bad THEN '{TYPE_MISMATCH}' ELSE '{ACCEPTED}' END"
     )
-    message = F.struct(
-        image("b").alias("before"),
-        image("a").alias("after"),
-        F.when(F.col("_has_s"), F.struct(*[F.col(f"_s_{n}").alias(n) for n in SOURCE_FIELDS])).alias("source"),
-        F.col("_e_op").alias("op"),
-        F.col("_e_ts_ms").alias("ts_ms"),
-        F.col("_e_transaction").alias("transaction"),
+    key = (
+        "CASE WHEN _has_a THEN concat(CAST(_a_record_id AS STRING), '_', CAST(_a_organization_id AS STRING)) "
+        "WHEN _has_b THEN concat(CAST(_b_record_id AS STRING), '_', CAST(_b_organization_id AS STRING)) "
+        f"ELSE '{DEFAULT_KEY}' END"
     )
-
-    def key_of(p: str) -> Column:
-        return F.concat(
-            F.col(f"_{p}_record_id").cast("string"), F.lit("_"), F.col(f"_{p}_organization_id").cast("string")
-        )
-
-    key = F.when(F.col("_has_a"), key_of("a")).when(F.col("_has_b"), key_of("b")).otherwise(F.lit(DEFAULT_KEY))
-    accepted = outcome == ACCEPTED
-    decoded = F.struct(
-        outcome.alias("outcome"),
-        F.when(accepted, message).alias("message"),
-        F.when(accepted, key).alias("record_key"),
-        F.when(F.col("_malformed"), F.array().cast("array<string>"))
-        .otherwise(F.array_distinct(F.col("_unexpected")))
-        .alias("unexpected_fields"),
+    decoded = (
+        f"named_struct('outcome', {outcome}, "
+        f"'message', CASE WHEN {outcome} = '{ACCEPTED}' THEN {message} END, "
+        f"'record_key', CASE WHEN {outcome} = '{ACCEPTED}' THEN {key} END, "
+        "'unexpected_fields', CASE WHEN _malformed THEN CAST(array() AS ARRAY<STRING>) "
+        "ELSE array_distinct(_unexpected) END)"
     )
-    return typed.select(*base, F.inline(F.array(decoded)))
+    return typed.selectExpr(*[f"`{c}`" for c in base], f"inline(array({decoded}))")
 
 
 def current_image(message: Column | None = None) -> Column:

@@ -11,7 +11,7 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     """Keep one row per topic position.
 
     A dump may store a record more than once; such rows are copies, so any one
-    of them stands for the position.  Only the columns later steps use travel
-    through the shuffle, since Catalyst prunes the others first.
+    of them stands for the position.  Callers select the columns they need
+    first, so only those travel through the shuffle.
     """
     return df.dropDuplicates(POSITION)
