@@ -1,0 +1,38 @@
+"""Replaying a topic dump as a stream.
+
+A live job reads the topic with a bounded number of offsets per trigger, so
+each micro-batch holds, per topic partition, the next run of offsets.  A
+replay keeps that shape: the dump is cut into slices of each partition's
+offset range, and slice ``i`` of every partition lands in the ``i``-th file of
+the stream's input folder.  Read with one file per trigger, the stream sees
+every partition in offset order, one slice per micro-batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cdcbundle.schemas import DUMP_SCHEMA
+
+
+def stage_replay(records: DataFrame, folder: str, slices: int = 8) -> str:
+    """Write ``records`` as ``slices`` files in offset order; return the input folder.
+
+    The dump is read once and written partitioned by slice; each slice is then
+    copied, in order, into the input folder, so file times follow slice order.
+    """
+    spark = records.sparkSession
+    bounds = records.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    span = F.col("_hi") - F.col("_lo") + 1
+    sliced = records.join(bounds, ["topic", "partition"]).withColumn(
+        "_slice", F.least(F.floor((F.col("offset") - F.col("_lo")) * slices / span), F.lit(slices - 1)).cast("int")
+    )
+    staged = f"{folder}/staged"
+    sliced.drop("_lo", "_hi").write.partitionBy("_slice").parquet(staged)
+    target = f"{folder}/input"
+    columns = [f.name for f in DUMP_SCHEMA.fields]
+    for i in range(slices):
+        part = spark.read.parquet(staged).filter(F.col("_slice") == i).select(*columns)
+        part.coalesce(1).write.mode("append").parquet(target)
+    return target
