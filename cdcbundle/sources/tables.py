@@ -24,7 +24,21 @@ def table_path(folder: str, name: str) -> str:
 
 def read_change_dump(spark: SparkSession, path: str) -> DataFrame:
     """A dump of the change topic: one row per stored record, copies included."""
-    return spark.read.schema(DUMP_SCHEMA).parquet(path)
+    return spread_to_cores(spark.read.schema(DUMP_SCHEMA).parquet(path))
+
+
+def spread_to_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores.
+
+    Decoding is CPU-bound and a Parquet split cannot be smaller than a row
+    group, so a dump of a few large row groups would decode on a few cores.
+    A large input has more splits than cores and is returned as it is, so the
+    round-robin shuffle only ever moves a small input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def stream_change_dump(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
