@@ -138,16 +138,19 @@ def changes_per_field_minute(records: DataFrame) -> DataFrame:
 def hourly_accounting(records: DataFrame) -> DataFrame:
     """Hourly reconciliation: records = tombstones + rejected + accepted, and
     bundled = accepted.  A broken law fails the job."""
-    rows = classified_positions(records)
+    rows = classified_positions(records, "record_key")
     counts = rows.groupBy(utc_hour(F.col("arrival")).alias("hour")).agg(
         F.count("*").alias("records"),
         F.count(F.when(is_tombstone(), 1)).alias("tombstones"),
         F.count(F.when(is_rejected(), 1)).alias("rejected"),
         F.count(F.when(F.col("outcome") == ACCEPTED, 1)).alias("accepted"),
     )
+    # Bundles from the same de-duplicated rows, so the decode and its shuffle run once.
     bundled = (
-        bundle_positions(accepted_rows(records))
-        .groupBy(utc_hour(F.col("window_start")).alias("hour"))
+        rows.filter(F.col("outcome") == ACCEPTED)
+        .groupBy("record_key", F.window("arrival", WINDOW).alias("_w"))
+        .agg(F.count("*").alias("message_count"))
+        .groupBy(utc_hour(F.col("_w.start")).alias("hour"))
         .agg(F.sum("message_count").alias("bundled"))
     )
     joined = counts.join(bundled, "hour", "full_outer").select(
