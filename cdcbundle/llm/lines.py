@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cdcbundle.llm.arrow import characters, mix, piece_hashes, prefix_hashes, slices
 from cdcbundle.llm.edits import edit_distance
-from cdcbundle.llm.tables import settled, table
+from cdcbundle.llm.tables import settled, sieved, table
 
 EDITS = 2
 LEAST_CHARS = 24
@@ -103,7 +103,8 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     pairs = met.select(F.least("i.line_id", "p.line_id").alias("line_id"), F.greatest("i.line_id", "p.line_id").alias("other_id"))
     pairs = settled(pairs.distinct())
     needed = pairs.select("line_id").union(pairs.select("other_id")).distinct()
-    texts = settled(lines.select("line_id", "line").join(needed, "line_id", "left_semi").dropDuplicates(["line_id"]))
+    wanted = sieved(lines.select("line_id", "line"), "line_id", needed)
+    texts = settled(wanted.join(needed, "line_id", "left_semi").dropDuplicates(["line_id"]))
 
     @F.pandas_udf("int")
     def distance(a: pd.Series, b: pd.Series) -> pd.Series:
