@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +138,7 @@ def training_runs(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[li
 def learn_field(documents: DataFrame, texts: int = 20_000, runs: int = 4_000) -> TagField | None:
     """Train a field on about ``texts`` texts, taken by hash, and at most ``runs`` runs of their notable tokens.
 
-    Half of the runs may hold a secret and half none.  Without a pattern hit in
+    Half of the runs may hold a secret and half none; copies of a text count once.  Without a pattern hit in
     the sample there is nothing to learn from, and the result is None.
     """
     share = min(1.0, texts / max(1, documents.count()))
@@ -147,13 +148,21 @@ def learn_field(documents: DataFrame, texts: int = 20_000, runs: int = 4_000) ->
         for batch in batches:
             for part in slices(batch):
                 texts_, tokens = part.column("text").to_pylist(), notable_tokens(part.column("text"))
-                rows = [r for text, found in zip(texts_, tokens) for r in training_runs(text or "", found)]
+                rows = [
+                    (*run, xxhash.xxh64_intdigest(text, number) >> 1)
+                    for text, found in zip(texts_, tokens)
+                    for number, run in enumerate(training_runs(text or "", found))
+                ]
                 yield pa.RecordBatch.from_pydict(
-                    {"items": pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.string()))), "tags": pa.array([r[1] for r in rows], pa.list_(pa.int32()))}
+                    {
+                        "items": pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.string()))),
+                        "tags": pa.array([r[1] for r in rows], pa.list_(pa.int32())),
+                        "draw": pa.array([r[2] for r in rows], pa.int64()),
+                    }
                 )
 
-    cuts = sample.mapInArrow(cut, "items array<array<string>>, tags array<int>").distinct()
-    cuts = settled(cuts.withColumns({"holds": F.array_contains("tags", BEGIN), "draw": F.xxhash64("items")}))
+    cuts = sample.mapInArrow(cut, "items array<array<string>>, tags array<int>, draw long")
+    cuts = settled(cuts.dropDuplicates(["draw"]).withColumn("holds", F.array_contains("tags", BEGIN)))
     rows = [r for holds in (True, False) for r in cuts.filter(F.col("holds") == holds).orderBy("draw").limit(runs // 2).collect()]
     if not any(r["holds"] for r in rows):
         return None
