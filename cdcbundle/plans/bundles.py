@@ -88,7 +88,7 @@ def record_changes(records: DataFrame, size: str = WINDOW) -> DataFrame:
             F.col("message.after").isNull().alias("deleted"),
         ).alias("_item"),
     )
-    grouped = items.groupBy("record_key", "_w").agg(F.array_sort(F.array_distinct(F.collect_list("_item"))).alias("_items"))
+    grouped = items.groupBy("record_key", "_w").agg(F.array_sort(F.collect_set("_item")).alias("_items"))
     newest = F.filter("_items", lambda x, i: (i == 0) | (x["field"] != F.col("_items")[i - 1]["field"]))
     return grouped.select(
         F.col("record_key").alias("key"),
@@ -135,9 +135,12 @@ def changes_per_field_minute(records: DataFrame) -> DataFrame:
     return out.withColumnRenamed("key", "entity_field_id")
 
 
-def hourly_accounting(records: DataFrame) -> DataFrame:
+def hourly_accounting(records: DataFrame, bundles: DataFrame | None = None) -> DataFrame:
     """Hourly reconciliation: records = tombstones + rejected + accepted, and
-    bundled = accepted.  A broken law fails the job."""
+    bundled = accepted.  A broken law fails the job.
+
+    ``bundles`` are the bundles to account for, with ``window_start`` and
+    ``positions``; without them, those that the backfill makes of ``records``."""
     rows = classified_positions(records, "record_key")
     counts = rows.groupBy(utc_hour(F.col("arrival")).alias("hour")).agg(
         F.count("*").alias("records"),
@@ -145,14 +148,8 @@ def hourly_accounting(records: DataFrame) -> DataFrame:
         F.count(F.when(is_rejected(), 1)).alias("rejected"),
         F.count(F.when(F.col("outcome") == ACCEPTED, 1)).alias("accepted"),
     )
-    # Bundles from the same de-duplicated rows, so the decode and its shuffle run once.
-    bundled = (
-        rows.filter(F.col("outcome") == ACCEPTED)
-        .groupBy("record_key", F.window("arrival", WINDOW).alias("_w"))
-        .agg(F.count("*").alias("message_count"))
-        .groupBy(utc_hour(F.col("_w.start")).alias("hour"))
-        .agg(F.sum("message_count").alias("bundled"))
-    )
+    made = bundle_positions(accepted_rows(records)) if bundles is None else bundles
+    bundled = made.groupBy(utc_hour(F.col("window_start")).alias("hour")).agg(F.sum(F.size("positions")).alias("bundled"))
     joined = counts.join(bundled, "hour", "full_outer").select(
         "hour",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("records", "tombstones", "rejected", "accepted", "bundled")],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cdcbundle.functions.render import render_message
 from cdcbundle.operators.decode import ACCEPTED, TOMBSTONE
 from cdcbundle.operators.positions import distinct_positions
-from cdcbundle.plans.feed import accepted, change_records, classified_positions, classify, is_rejected
+from cdcbundle.plans.feed import accepted, change_records, classify, is_rejected
 from cdcbundle.sources.sinks import write_table, write_text_lines
 
 
@@ -88,7 +88,7 @@ def land_changes(records: DataFrame, path: str, log_path: str | None = None) ->
     refused record is a row, not an error.  The message log is written only
     when ``log_path`` is given.
     """
-    rows = classified_positions(records).filter(F.col("outcome") != TOMBSTONE)
+    rows = distinct_positions(classify(records)).filter(F.col("outcome") != TOMBSTONE)
     table = landing_columns(
         rows, F.col("outcome"), F.when(F.col("outcome") != ACCEPTED, F.col("value")).alias("rejected_value")
     )

@@ -258,6 +258,7 @@ def value_json_profile_of(records: DataFrame) -> DataFrame:
         kind_name(kind_of(F.col("message.after.value_json"))).alias("kind"),
         F.col("message.after").isNotNull().alias("has_after"),
     ).filter("has_after")
+    rows = rows.withColumn("kind", F.when(F.col("kind") == "missing", "null").otherwise(F.col("kind")))
     return rows.groupBy("entity_field_id", "kind").agg(F.count("*").alias("images"))
 
 
