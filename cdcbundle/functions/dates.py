@@ -1,4 +1,4 @@
-"""Reading and writing audit dates.
+"""Patterns and formats of audit dates.
 
 Accepted input forms: epoch milliseconds as a JSON number or as digit text;
 ISO-8601 dates and date-times, where a missing zone means UTC; and RFC 1123
@@ -6,13 +6,6 @@ dates.  Values keep millisecond precision.  Parsing never depends on the
 session time zone.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from cdcbundle.functions.values import STRING, is_absent, is_number, text_of, truncate_toward_zero
-
 # ISO-8601 date or date-time: a date, optionally followed by T, hours and
 # minutes, optional seconds and fraction, and a zone Z, +hh, +hhmm or +hh:mm.
 ISO_8601 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
@@ -30,53 +23,3 @@ MAX_EPOCH_MILLIS = 9223372036854775
 
 # Output form of dates in encoded bundles: UTC with milliseconds and offset.
 OUTPUT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
-
-
-def _iso_8601(text: Column) -> Column:
-    """An ISO-8601 text already known to match ``ISO_8601``; no zone means UTC."""
-    with_seconds = F.regexp_replace(text, ISO_MINUTES, "$1:00$2")
-    dated = F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00"))).otherwise(with_seconds)
-    zoned = F.when(dated.rlike(ISO_ZONE), dated).otherwise(F.concat(dated, F.lit("Z")))
-    return zoned.try_cast("timestamp")
-
-
-def _rfc_1123(text: Column) -> Column:
-    g = [F.regexp_extract(text, RFC_1123, i) for i in range(6)]
-    zone = F.when(g[5].isin("GMT", "UTC", "UT", "Z"), F.lit("+0000")).otherwise(g[5])
-    month = F.concat(F.upper(F.substring(g[2], 1, 1)), F.lower(F.substring(g[2], 2, 2)))
-    norm = F.concat_ws(" ", F.lpad(g[1], 2, "0"), month, g[3], g[4], zone)
-    return F.try_to_timestamp(norm, F.lit("dd MMM yyyy HH:mm:ss Z"))
-
-
-def millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp, null when out of Spark's range."""
-    return F.when(F.abs(ms) <= MAX_EPOCH_MILLIS, F.timestamp_millis(ms))
-
-
-def as_audit_date(v: Column, kind: Column) -> tuple[Column, Column]:
-    """An audit date field from a field's variant and kind; returns
-    ``(timestamp, bad)``."""
-    text = text_of(v)
-    from_text = (
-        F.when(text.rlike(EPOCH_MILLIS_TEXT), millis_to_timestamp(text.try_cast("bigint")))
-        .when(text.rlike(ISO_8601), _iso_8601(text))
-        .when(text.rlike(RFC_1123), _rfc_1123(text))
-    )
-    from_number = millis_to_timestamp(
-        F.coalesce(F.try_variant_get(v, "$", "bigint"), truncate_toward_zero(F.try_variant_get(v, "$", "double")).try_cast("bigint"))
-    )
-    parsed = F.when(is_number(kind), from_number).when(kind == STRING, from_text)
-    value = F.date_trunc("MILLISECOND", parsed)
-    return value, ~is_absent(kind) & value.isNull()
-
-
-def audit_date_from_text(text: Column) -> tuple[Column, Column]:
-    """An audit date from its text (JSON text for numbers); returns
-    ``(timestamp, bad)``.  Null or missing is null and not bad."""
-    parsed = (
-        F.when(text.rlike(EPOCH_MILLIS_TEXT), millis_to_timestamp(text.try_cast("bigint")))
-        .when(text.rlike(ISO_8601), _iso_8601(text))
-        .when(text.rlike(RFC_1123), _rfc_1123(text))
-    )
-    value = F.date_trunc("MILLISECOND", parsed)
-    return value, text.isNotNull() & value.isNull()

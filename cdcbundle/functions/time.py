@@ -36,10 +36,6 @@ def local_day(ts: Column, zone: Column) -> Column:
     return utc_day(F.from_utc_timestamp(ts, zone))
 
 
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def utc_text(ts: Column, pattern: str) -> Column:
     """``ts`` formatted in UTC with ``pattern``."""
     return F.to_csv(F.struct(ts.alias("t")), {"timestampFormat": pattern, "timeZone": "UTC"})

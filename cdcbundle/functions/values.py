@@ -1,10 +1,4 @@
-"""Strict coercion of JSON values held in variants.
-
-Coercion runs in two projections.  :func:`kind_of` names a field's JSON kind
-once; the ``as_*`` functions then build the typed value and a ``bad`` flag
-from the field's variant and that kind, so each variant is inspected once per
-field and row.  Each expensive subexpression appears once, so Spark's
-conditional expressions evaluate it only for the rows that need it.
+"""Kinds of JSON values held in variants, and the patterns of numeric text.
 
 A missing field is a SQL null variant; a JSON ``null`` is a variant null.
 """
@@ -14,14 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT32_MIN = -2147483648
-INT32_MAX = 2147483647
-
 # Kinds of JSON values, as the first three letters of their variant type, and
 # two of our own for a missing field and a JSON null.
 MISSING, NULL = "MIS", "VOI"
 OBJECT, ARRAY, STRING, BOOLEAN = "OBJ", "ARR", "STR", "BOO"
-NUMBER_KINDS = ("BIG", "DEC", "DOU", "FLO")
 
 # Readable names of the kinds.
 KIND_NAMES = {
@@ -37,7 +27,11 @@ KIND_NAMES = {
     "FLO": "number",
 }
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Numeric text read where an integer is expected: optional sign, digits with an
+# optional fraction, and an optional exponent.
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Integral text read where a 64-bit integer is expected: a zero fraction is allowed.
+INTEGRAL_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 
 
 def kind_of(x: Column) -> Column:
@@ -51,102 +45,3 @@ def kind_name(kind: Column) -> Column:
     for code, name in KIND_NAMES.items():
         out = F.when(kind == code, F.lit(name)).otherwise(out)
     return out
-
-
-def is_absent(kind: Column) -> Column:
-    return kind.isin(MISSING, NULL)
-
-
-def is_number(kind: Column) -> Column:
-    return kind.isin(*NUMBER_KINDS)
-
-
-def text_of(v: Column) -> Column:
-    """A scalar variant as text: strings as sent, other scalars as JSON text."""
-    return F.try_variant_get(v, "$", "string")
-
-
-def truncate_toward_zero(d: Column) -> Column:
-    """A double truncated toward zero."""
-    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-
-
-def as_int32(v: Column, kind: Column) -> tuple[Column, Column]:
-    """A 32-bit integer field: numbers and numeric text truncate toward zero;
-    null, missing or empty text read as 0; booleans, other text, objects,
-    arrays and values outside 32 bits are bad."""
-    trimmed = F.trim(text_of(v))
-    from_text = truncate_toward_zero(trimmed.try_cast("double"))
-    value = (
-        F.when(is_absent(kind), F.lit(0))
-        .when(is_number(kind), F.try_variant_get(v, "$", "int"))
-        .when(kind == STRING, F.when(trimmed == "", F.lit(0)).when(from_text.between(INT32_MIN, INT32_MAX), from_text.cast("int")))
-    )
-    return value, value.isNull()
-
-
-def as_text(v: Column, kind: Column) -> tuple[Column, Column]:
-    """A text field: strings as sent, numbers and booleans as their JSON text,
-    null or missing as null; objects and arrays are bad."""
-    bad = kind.isin(OBJECT, ARRAY)
-    return F.when(~is_absent(kind) & ~bad, text_of(v)), bad
-
-
-def as_int64(v: Column, kind: Column) -> tuple[Column, Column]:
-    """A nullable 64-bit integer: integral numbers or integer text; null or
-    missing stay null; fractions, booleans, other text, objects and arrays are bad."""
-    from_number = F.try_variant_get(v, "$", "decimal(38,0)")
-    value = F.when(
-        is_number(kind),
-        F.when(from_number == F.try_variant_get(v, "$", "decimal(38,18)"), from_number.try_cast("bigint")),
-    ).when(kind == STRING, integer_text(F.trim(text_of(v))))
-    return value, ~is_absent(kind) & value.isNull()
-
-
-def integer_text(text: Column) -> Column:
-    """``text`` read as a 64-bit integer when it is one (optional sign and
-    digits only), else null."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-
-
-# Numeric text read where an integer is expected: optional sign, digits with an
-# optional fraction, and an optional exponent.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Integral text read where a 64-bit integer is expected: a zero fraction is allowed.
-INTEGRAL_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
-
-
-def int32_from_text(text: Column) -> tuple[Column, Column]:
-    """A 32-bit integer field from its text (JSON text for non-strings).
-
-    Numbers and numeric text truncate toward zero; null, missing or empty text
-    read as 0.  Booleans, other text, objects, arrays and values outside 32
-    bits are bad.  Plain digits take a fast cast; other numeric text goes
-    through a double.
-    """
-    trimmed = F.trim(text)
-    as_double = truncate_toward_zero(trimmed.try_cast("double"))
-    slow = F.when(trimmed.rlike(NUMERIC_TEXT) & as_double.between(INT32_MIN, INT32_MAX), as_double.cast("int"))
-    value = F.when(text.isNull() | (trimmed == ""), F.lit(0)).otherwise(F.coalesce(trimmed.try_cast("int"), slow))
-    return value, value.isNull()
-
-
-def int64_from_text(text: Column) -> tuple[Column, Column]:
-    """A nullable 64-bit integer from its text: integral numbers or integer
-    text; null or missing stay null; fractions, booleans, other text, objects
-    and arrays are bad."""
-    trimmed = F.trim(text)
-    value = F.when(trimmed.rlike(INTEGRAL_TEXT), F.regexp_replace(trimmed, r"\.0*$", "").try_cast("bigint"))
-    return value, text.isNotNull() & value.isNull()
-
-
-def text_field(text: Column, v: Column) -> tuple[Column, Column]:
-    """A text field from its text and its variant.
-
-    Strings stay as sent and numbers and booleans become their JSON text.  An
-    object or an array is bad; only a text that starts like one needs the
-    variant's kind, so the check is lazy.
-    """
-    suspicious = F.substring(text, 1, 1).isin("{", "[")
-    bad = F.when(suspicious, kind_of(v).isin(OBJECT, ARRAY)).otherwise(F.lit(False))
-    return F.when(~bad, text), bad

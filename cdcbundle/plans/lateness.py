@@ -1,9 +1,8 @@
-"""Watermarks and late data, computed exactly over a whole replayed feed.
+"""The report of late messages, over a whole feed.
 
-A streaming job drops a message as late when its window has closed under the
-watermark.  These jobs compute, for every message, the watermark a
-record-at-a-time stream would have had when the message came, so the result
-is exact and repeatable whatever the micro-batch boundaries of a live run.
+The event-time bundling job (:mod:`cdcbundle.streaming.windows`) drops a message
+whose window had closed under the watermark when it came.  This job lists these
+messages with the watermark that dropped them.
 
 The watermark is a running maximum over a global order.  It is computed in
 blocks (:func:`cdcbundle.operators.ordered.running_max_before`): block maxima
@@ -16,19 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcbundle.functions.encode import bundle_json, message_json
-from cdcbundle.operators.decode import ACCEPTED
 from cdcbundle.operators.ordered import running_max_before
-from cdcbundle.operators.positions import POSITION, distinct_positions
-from cdcbundle.plans.feed import change_records, classify, messages
+from cdcbundle.operators.positions import POSITION
+from cdcbundle.plans.feed import change_records, messages
 
 WINDOW_MS = 2000
 EVENT_DELAY_MS = 1000
-ARRIVAL_DELAY_MS = 60_000
 # Arrival-time block, in milliseconds, for the event-time watermark.
 ARRIVAL_BLOCK_MS = 10_000
-# Offsets per block for the per-partition arrival watermark.
-OFFSET_BLOCK = 1 << 20
 
 
 def _window_start_ms(ms: Column, size_ms: int) -> Column:
@@ -77,70 +71,5 @@ def late_messages_of(records: DataFrame) -> DataFrame:
     )
 
 
-def _positions_bundles(rows: DataFrame, time_ms: Column, size_ms: int, with_payload: bool) -> DataFrame:
-    start = _window_start_ms(time_ms, size_ms)
-    item = [F.col("partition"), F.col("offset")]
-    if with_payload:
-        item.append(F.col("json"))
-    grouped = rows.groupBy(F.col("record_key").alias("key"), start.alias("_start")).agg(
-        F.array_sort(F.collect_list(F.struct(*item))).alias("_items")
-    )
-    out = [
-        "key",
-        F.timestamp_millis("_start").alias("window_start"),
-        F.timestamp_millis(F.col("_start") + size_ms).alias("window_end"),
-        F.size("_items").alias("message_count"),
-        F.transform("_items", lambda m: F.struct(m["partition"].alias("partition"), m["offset"].alias("offset"))).alias(
-            "positions"
-        ),
-    ]
-    if with_payload:
-        out.append(bundle_json(F.col("key"), F.transform("_items", lambda m: m["json"])).alias("payload"))
-    return grouped.select(*out)
-
-
-def group_changes_event_time_of(records: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Bundles per key in event-time windows, late messages dropped."""
-    kept = event_time_watermarks(records, size_ms=size_ms).filter(~F.col("late"))
-    return _positions_bundles(kept, F.col("event_ms"), size_ms, with_payload=False)
-
-
-def arrival_watermarks(records: DataFrame, delay_ms: int = ARRIVAL_DELAY_MS, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Every record with its arrival-time window and per-partition watermark.
-
-    Within a partition records come in offset order; the watermark before a
-    record is the largest arrival time of the earlier offsets minus
-    ``delay_ms``.  Accepted records carry their key and message JSON.
-    """
-    decoded = classify(records).select(
-        *POSITION,
-        "arrival",
-        "outcome",
-        "record_key",
-        F.when(F.col("outcome") == ACCEPTED, message_json(F.col("message"))).alias("json"),
-    )
-    rows = distinct_positions(decoded).withColumn("arrival_ms", F.unix_millis("arrival"))
-    block = F.floor(F.col("offset") / OFFSET_BLOCK)
-    marked = running_max_before(rows, ["topic", "partition"], block, ["offset"], "arrival_ms", "_max_before")
-    end_ms = _window_start_ms(F.col("arrival_ms"), size_ms) + size_ms
-    return marked.withColumn(
-        "late", F.coalesce(end_ms <= F.col("_max_before") - delay_ms, F.lit(False))
-    )
-
-
-def group_changes_arrival_stream_of(records: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Bundles per key in arrival-time windows with the stream's lateness rule."""
-    kept = arrival_watermarks(records, size_ms=size_ms).filter((F.col("outcome") == ACCEPTED) & ~F.col("late"))
-    return _positions_bundles(kept, F.col("arrival_ms"), size_ms, with_payload=True)
-
-
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     return late_messages_of(change_records(spark, folder))
-
-
-def group_changes_event_time(spark: SparkSession, folder: str) -> DataFrame:
-    return group_changes_event_time_of(change_records(spark, folder))
-
-
-def group_changes_arrival_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return group_changes_arrival_stream_of(change_records(spark, folder))

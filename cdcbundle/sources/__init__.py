@@ -7,7 +7,9 @@ from cdcbundle.sources.tables import (
     read_field_values,
     read_organizations,
     stream_change_dump,
+    stream_change_topic,
     table_path,
+    topic_options,
 )
 
 __all__ = [
@@ -17,5 +19,7 @@ __all__ = [
     "read_field_values",
     "read_organizations",
     "stream_change_dump",
+    "stream_change_topic",
     "table_path",
+    "topic_options",
 ]

@@ -13,15 +13,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def kafka_options(servers: str, topic: str | None = None, **extra: str) -> dict[str, str]:
-    """Options of Spark's Kafka sink for ``topic`` on ``servers``."""
-    opts = {"kafka.bootstrap.servers": servers}
-    if topic:
-        opts["topic"] = topic
-    opts.update(extra)
-    return opts
-
-
 def publish_records(records: DataFrame, target: str, kafka: dict[str, str] | None = None) -> None:
     """Publish output records (``topic``, ``key``, ``value``).
 

@@ -6,6 +6,8 @@ prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcbundle.schemas import (
@@ -39,6 +41,25 @@ def stream_change_dump(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(_stream_glob(spark, path))
 
 
+def topic_options(servers: str, topic: str, group: str, starting: str | dict[int, int] = "earliest", per_trigger: int | None = None) -> dict[str, str]:
+    """Options of Spark's Kafka source for ``topic``.
+
+    ``starting`` is ``earliest``, ``latest`` or the first offset per partition;
+    it counts only without a checkpoint.  ``per_trigger`` bounds the records of
+    a micro-batch.  Offsets that the broker no longer has fail the job.
+    """
+    if isinstance(starting, dict):
+        starting = json.dumps({topic: {str(partition): offset for partition, offset in starting.items()}})
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "kafka.group.id": group, "startingOffsets": starting, "failOnDataLoss": "true"}
+    return options | ({"maxOffsetsPerTrigger": str(per_trigger)} if per_trigger else {})
+
+
+def stream_change_topic(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """The live change topic as a stream with the columns of a dump; needs Spark's Kafka connector."""
+    records = spark.readStream.format("kafka").options(**options).load().withColumnRenamed("timestampType", "timestamp_type")
+    return records.select(*DUMP_SCHEMA.names)
+
+
 def _stream_glob(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

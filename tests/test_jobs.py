@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cdcbundle.operators.ordered import previous_row, running_max_before
 from cdcbundle.plans import bundles, landing, monitoring, state, streams, topic
 from cdcbundle.plans.feed import change_records, field_values
+from cdcbundle.streaming.jobs import read_stream
 
 
 @pytest.fixture(scope="module")
@@ -132,7 +133,9 @@ def test_apply_changes_is_idempotent(spark, small):
 
 
 def test_grouping_stream_places_every_message_once(spark, small, landed, tmp_path):
-    out = streams.run_grouping_replay(spark, change_records(spark, small), str(tmp_path / "run"), slices=3).collect()
+    source = str(tmp_path / "in")
+    change_records(spark, small).repartitionByRange(3, "offset").write.parquet(source)
+    out = streams.grouped_stream(read_stream(spark, source, files_per_trigger=1), str(tmp_path / "run")).collect()
     seen = Counter((p.partition, p.offset) for b in out for p in b.positions)
     assert set(seen) == {(r.partition, r.offset) for r in landed}
     assert max(seen.values()) == 1
