@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cdcbundle.functions.time import utc_hour
 from cdcbundle.operators.bundle import WINDOW, bundle_messages, bundle_positions, output_records, window_aggregate
 from cdcbundle.operators.decode import ACCEPTED, DEFAULT_KEY, current_image
-from cdcbundle.plans.feed import accepted, change_records, classified_positions, classify, is_rejected, is_tombstone
+from cdcbundle.plans.feed import change_records, classified_positions, classify, has_image, is_rejected, is_tombstone, messages
 from cdcbundle.sources.sinks import publish_records, write_table
 
 OUTPUT_TOPIC = "bundles"
@@ -110,9 +110,10 @@ def record_changes(records: DataFrame, size: str = WINDOW) -> DataFrame:
 
 def transaction_splits(records: DataFrame, size: str = WINDOW) -> DataFrame:
     """Transactions whose changes to one record span several bundles."""
-    rows = accepted(records).filter(F.col("message.source.txId").isNotNull() & current_image().isNotNull())
+    rows = messages(records, "arrival", "record_key", F.when(has_image(), F.col("message.source.txId")).alias("tx_id"))
     return (
-        rows.groupBy(F.col("message.source.txId").alias("tx_id"), "record_key")
+        rows.filter(F.col("tx_id").isNotNull())
+        .groupBy("tx_id", "record_key")
         .agg(
             F.countDistinct(F.window("arrival", size).getField("start")).cast("int").alias("windows"),
             F.count("*").alias("messages"),
@@ -123,10 +124,11 @@ def transaction_splits(records: DataFrame, size: str = WINDOW) -> DataFrame:
 
 def changes_per_field_minute(records: DataFrame) -> DataFrame:
     """Messages and distinct records per field definition and arrival minute."""
-    rows = accepted(records).filter(current_image().isNotNull())
+    field = F.when(has_image(), F.coalesce(current_image().getField("entity_field_id"), F.lit(0)))
+    rows = messages(records, "arrival", "record_key", field.alias("field"))
     out = window_aggregate(
-        rows,
-        F.coalesce(current_image().getField("entity_field_id"), F.lit(0)),
+        rows.filter(F.col("field").isNotNull()),
+        F.col("field"),
         F.col("arrival"),
         "60 seconds",
         F.count("*").alias("messages"),

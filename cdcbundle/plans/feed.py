@@ -74,11 +74,6 @@ def messages(records: DataFrame, *cols) -> DataFrame:
     return distinct_positions(decoded.select(*POSITION, *cols))
 
 
-def accepted(records: DataFrame) -> DataFrame:
-    """Accepted messages, one per topic position, with every decoded column."""
-    return distinct_positions(classify(records).filter(F.col("outcome") == ACCEPTED))
-
-
 def is_tombstone() -> Column:
     return F.col("outcome") == TOMBSTONE
 

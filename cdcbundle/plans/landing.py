@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cdcbundle.functions.render import render_message
 from cdcbundle.operators.decode import ACCEPTED, TOMBSTONE
 from cdcbundle.operators.positions import distinct_positions
-from cdcbundle.plans.feed import accepted, change_records, classify, is_rejected
+from cdcbundle.plans.feed import change_records, classify, is_rejected, messages
 from cdcbundle.sources.sinks import write_table, write_text_lines
 
 
@@ -50,7 +50,8 @@ def landing_columns(df: DataFrame, *extra) -> DataFrame:
 
 def decoded_changes(records: DataFrame) -> DataFrame:
     """One typed row per accepted change message."""
-    return landing_columns(accepted(records))
+    flat = landing_columns(classify(records).filter(F.col("outcome") == ACCEPTED), "topic")
+    return distinct_positions(flat).drop("topic")
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -74,9 +75,8 @@ def recovered_changes(records: DataFrame) -> DataFrame:
 
 def message_log(records: DataFrame) -> DataFrame:
     """One readable line per accepted message."""
-    return accepted(records).select(
-        "partition", "offset", F.concat(F.lit("Received message: "), render_message(F.col("message"))).alias("line")
-    )
+    line = F.concat(F.lit("Received message: "), render_message(F.col("message"))).alias("line")
+    return messages(records, line).select("partition", "offset", "line")
 
 
 def land_changes(records: DataFrame, path: str, log_path: str | None = None) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cdcbundle.operators.ordered import running_max_before
 from cdcbundle.operators.positions import POSITION
 from cdcbundle.plans.feed import change_records, messages
+from cdcbundle.session import checkpointed
 
 WINDOW_MS = 2000
 EVENT_DELAY_MS = 1000
@@ -41,7 +42,7 @@ def event_time_watermarks(records: DataFrame, delay_ms: int = EVENT_DELAY_MS, si
         "event_ms", F.coalesce(F.col("ts_ms"), F.unix_millis("arrival"))
     )
     block = F.floor(F.unix_millis("arrival") / ARRIVAL_BLOCK_MS)
-    marked = running_max_before(rows, [], block, ["arrival", "partition", "offset"], "event_ms", "_max_before")
+    marked = running_max_before(checkpointed(rows), [], block, ["arrival", "partition", "offset"], "event_ms", "_max_before")
     end_ms = _window_start_ms(F.col("event_ms"), size_ms) + size_ms
     watermark_ms = F.col("_max_before") - delay_ms
     return marked.select(

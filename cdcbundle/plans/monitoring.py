@@ -59,22 +59,27 @@ def rejects_by_reason_hourly_of(records: DataFrame) -> DataFrame:
 
 
 def hot_keys_top_of(records: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` keys with the most accepted messages (ties: key ascending)."""
-    rows = messages(records, "record_key", "arrival")
-    total = rows.select(F.count("*")).scalar()
-    per_key = rows.groupBy("record_key").agg(
-        F.count("*").alias("messages"), F.min("arrival").alias("first_seen"), F.max("arrival").alias("last_seen")
+    """The ``n`` keys with the most accepted messages (ties: key ascending).
+
+    The count of all messages is one more row of the same aggregation, sorted
+    before the keys, so the feed is decoded once.
+    """
+    counted = messages(records, "record_key", "arrival").rollup("record_key").agg(
+        F.grouping("record_key").alias("_is_total"),
+        F.count("*").alias("messages"),
+        F.min("arrival").alias("first_seen"),
+        F.max("arrival").alias("last_seen"),
     )
-    top = per_key.orderBy(F.desc("messages"), F.asc("record_key")).limit(n)
-    rank = F.row_number().over(Window.orderBy(F.desc("messages"), F.asc("record_key")))
-    return top.select(
-        rank.cast("int").alias("rank"),
+    order = [F.desc("_is_total"), F.desc("messages"), F.asc("record_key")]
+    ranked = counted.orderBy(*order).limit(n + 1).select(
+        (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("rank"),
         "record_key",
         "messages",
-        (F.col("messages") / total).alias("share"),
+        (F.col("messages") / F.first("messages").over(Window.orderBy(*order))).alias("share"),
         "first_seen",
         "last_seen",
     )
+    return ranked.filter("rank > 0")
 
 
 def hot_keys_approx_of(records: DataFrame, min_share: float = 0.01) -> DataFrame:

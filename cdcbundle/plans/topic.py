@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcbundle.functions.time import MICROS_PER_HOUR
-from cdcbundle.operators.ordered import previous_row
+from cdcbundle.operators.ordered import previous_row, running_max_before
 from cdcbundle.operators.positions import POSITION, distinct_positions
 from cdcbundle.plans.feed import change_records, consumer_offsets
 from cdcbundle.schemas import DUMP_SCHEMA
@@ -28,21 +28,27 @@ def _offset_block():
 
 
 def dump_duplicate_rows_of(records: DataFrame) -> DataFrame:
-    """Positions stored in more than one row, and whether all copies are equal."""
-    every_column = F.struct(*[F.col(f.name) for f in DUMP_SCHEMA.fields])
+    """Positions stored in more than one row, and whether all copies are equal.
+
+    Copies are compared by a 64-bit hash of all their columns, so payloads stay
+    out of the shuffle.  Hashing skips nulls, so which columns are null is hashed too.
+    """
+    columns = [F.col(f.name) for f in DUMP_SCHEMA.fields]
+    version = F.xxhash64(*columns, *[c.isNull() for c in columns])
     return (
         records.groupBy(*POSITION)
-        .agg(F.count("*").alias("rows"), F.count_distinct(every_column).alias("_versions"))
+        .agg(F.count("*").alias("rows"), F.min(version).alias("_least"), F.max(version).alias("_greatest"))
         .filter(F.col("rows") >= 2)
-        .select(*POSITION, "rows", (F.col("_versions") == 1).alias("identical"))
+        .select(*POSITION, "rows", (F.col("_least") == F.col("_greatest")).alias("identical"))
     )
 
 
 def duplicate_deliveries_of(records: DataFrame) -> DataFrame:
     """Payloads delivered at two or more positions, grouped by their exact bytes."""
-    rows = distinct_positions(records.select(*POSITION, "timestamp", "value")).filter(F.col("value").isNotNull())
+    hashed = records.filter(F.col("value").isNotNull()).select(*POSITION, "timestamp", F.sha2("value", 256).alias("payload_sha256"))
     return (
-        rows.groupBy(F.sha2("value", 256).alias("payload_sha256"))
+        distinct_positions(hashed)
+        .groupBy("payload_sha256")
         .agg(
             F.count("*").alias("copies"),
             F.min(F.struct("partition", "offset")).alias("_first"),
@@ -146,11 +152,37 @@ def offset_rewinds_of(offsets: DataFrame) -> DataFrame:
     )
 
 
+def _records_between_commits(offsets: DataFrame, records: DataFrame) -> DataFrame:
+    """How many records lie between two neighbouring committed offsets of their partition, per hour.
+
+    Columns: ``topic``, ``partition``, ``from_offset`` (the greatest committed offset
+    at or below the records), ``by_hour`` (the first whole hour, counted from the
+    epoch, at which they are in the topic), ``records`` and ``first_ts``.  Whether a
+    record is at or above some committed offset depends on ``from_offset`` alone, so
+    joins with commits need this small table only, not the topic.
+    """
+    marks = offsets.filter(F.col("committed_offset").isNotNull()).select(
+        "topic",
+        "partition",
+        F.col("committed_offset").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.col("committed_offset").alias("_mark"),
+    )
+    rows = distinct_positions(records.select(*POSITION, "timestamp")).withColumn("_mark", F.lit(None).cast("bigint"))
+    both = marks.distinct().unionByName(rows).withColumn("_is_record", F.col("_mark").isNull())
+    placed = running_max_before(both, ["topic", "partition"], _offset_block(), ["offset", "_is_record"], "_mark", "from_offset")
+    return (
+        placed.filter(F.col("_is_record") & F.col("from_offset").isNotNull())
+        .groupBy("topic", "partition", "from_offset", F.ceil(F.unix_micros("timestamp") / MICROS_PER_HOUR).cast("bigint").alias("by_hour"))
+        .agg(F.count("*").alias("records"), F.min("timestamp").alias("first_ts"))
+    )
+
+
 def stalled_consumers_of(offsets: DataFrame, records: DataFrame) -> DataFrame:
     """Runs of two or more commits of one offset while newer records were waiting.
 
-    Runs come from the (small) commit log; whether a record was waiting is a
-    semi-join of the runs against the records of their partition.
+    Runs come from the (small) commit log; whether a record was waiting is read
+    from the least timestamps of the records between committed offsets.
     """
     commits = _ordered_commits(offsets)
     w = Window.partitionBy(*_COMMIT).orderBy("committed_at", "committed_offset")
@@ -167,12 +199,12 @@ def stalled_consumers_of(offsets: DataFrame, records: DataFrame) -> DataFrame:
         )
         .filter(F.col("commits") >= 2)
     )
-    waiting = records.select("topic", "partition", F.col("offset").alias("_offset"), F.col("timestamp").alias("_ts"))
+    waiting = _records_between_commits(offsets, records)
     cond = [
         runs["topic"] == waiting["topic"],
         runs["partition"] == waiting["partition"],
-        waiting["_offset"] >= runs["committed_offset"],
-        waiting["_ts"] <= runs["stalled_from"],
+        waiting["from_offset"] >= runs["committed_offset"],
+        waiting["first_ts"] <= runs["stalled_from"],
     ]
     return runs.join(waiting, cond, "left_semi").select(
         *_COMMIT, "committed_offset", "stalled_from", "stalled_to", "commits"
@@ -213,17 +245,17 @@ def consumer_lag_hourly_of(offsets: DataFrame, records: DataFrame) -> DataFrame:
         .filter((F.col("_is_hour") == 1) & F.col("committed").isNotNull())
         .select(*_COMMIT, F.col("at").alias("hour"), "committed")
     )
-    positions = distinct_positions(records.select(*POSITION, "timestamp"))
+    waiting = _records_between_commits(offsets, records)
     cond = [
-        asof["topic"] == positions["topic"],
-        asof["partition"] == positions["partition"],
-        positions["offset"] >= asof["committed"],
-        positions["timestamp"] <= asof["hour"],
+        asof["topic"] == waiting["topic"],
+        asof["partition"] == waiting["partition"],
+        waiting["from_offset"] >= asof["committed"],
+        waiting["by_hour"] * MICROS_PER_HOUR <= F.unix_micros(asof["hour"]),
     ]
     backlog = (
-        asof.join(positions, cond, "left")
+        asof.join(waiting, cond, "left")
         .groupBy(asof["group_id"], asof["topic"], asof["partition"], asof["hour"])
-        .agg(F.count(positions["offset"]).alias("backlog"))
+        .agg(F.coalesce(F.sum("records"), F.lit(0)).alias("backlog"))
     )
     return backlog.groupBy("group_id", "hour").agg(
         F.count("*").cast("int").alias("partitions"), F.sum("backlog").alias("backlog")
@@ -238,12 +270,12 @@ def read_from_committed_offsets_of(records: DataFrame, offsets: DataFrame, group
     starts = latest_commits(offsets.filter(F.col("group_id") == group)).select(
         "topic", "partition", F.col("committed_offset").alias("_start")
     )
-    rows = distinct_positions(records.select(*POSITION, "timestamp", "key", "value"))
-    return (
-        rows.join(starts, ["topic", "partition"], "left")
+    wanted = (
+        records.join(starts, ["topic", "partition"], "left")
         .filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
         .select(*POSITION, "timestamp", "key", "value")
     )
+    return distinct_positions(wanted)
 
 
 def dump_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
