@@ -63,15 +63,16 @@ def classified_positions(records: DataFrame, *cols) -> DataFrame:
     return distinct_positions(classify(records).select(*POSITION, "arrival", "outcome", *cols))
 
 
-def messages(records: DataFrame, *cols) -> DataFrame:
+def messages(records: DataFrame, *cols, repeats: bool = False) -> DataFrame:
     """Accepted messages, one row per topic position, with the position and ``cols``.
 
     ``cols`` are column names or expressions over the decoded columns
     (``arrival``, ``record_key``, ``message``, ...).  Only they travel through
-    the de-duplication shuffle.
+    the de-duplication shuffle.  Jobs that copies of a message cannot change
+    skip it with ``repeats``.
     """
-    decoded = classify(records).filter(F.col("outcome") == ACCEPTED)
-    return distinct_positions(decoded.select(*POSITION, *cols))
+    decoded = classify(records).filter(F.col("outcome") == ACCEPTED).select(*POSITION, *cols)
+    return decoded if repeats else distinct_positions(decoded)
 
 
 def is_tombstone() -> Column:

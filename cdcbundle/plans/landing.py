@@ -73,6 +73,11 @@ def recovered_changes(records: DataFrame) -> DataFrame:
     return landing_columns(again).select("partition", "offset", "record_key", "op", "ts_ms", "field_row_id", "value")
 
 
+def land_recovered_changes(records: DataFrame, path: str) -> None:
+    """Write the recovered changes as a new table, apart from the landing table of strictly decoded ones."""
+    write_table(recovered_changes(records), path)
+
+
 def message_log(records: DataFrame) -> DataFrame:
     """One readable line per accepted message."""
     line = F.concat(F.lit("Received message: "), render_message(F.col("message"))).alias("line")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table; rerunning the same input replaces it."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a new Parquet table; a table that is there already is never replaced unasked."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -27,4 +27,4 @@ def publish_records(records: DataFrame, target: str, kafka: dict[str, str] | Non
 
 def write_text_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write one text line per row, such as a message log."""
-    lines.select(column).write.mode("overwrite").text(path)
+    lines.select(column).write.text(path)

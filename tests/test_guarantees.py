@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from cdcbundle.operators.bundle import bundle_positions
 from cdcbundle.plans.bundles import accepted_rows, hourly_accounting
-from cdcbundle.plans.landing import land_changes
-from cdcbundle.plans.monitoring import value_json_profile_of
+from cdcbundle.plans import state
+from cdcbundle.plans.landing import land_changes, land_recovered_changes
+from cdcbundle.plans.monitoring import hot_keys_top_of, value_json_profile_of
 from cdcbundle.plans.state import edit_sessions_of
-from cdcbundle.schemas import DUMP_SCHEMA
+from cdcbundle.plans.topic import consumer_lag_hourly_of, dump_duplicate_rows_of, stalled_consumers_of
+from cdcbundle.schemas import CONSUMER_OFFSETS_SCHEMA, DUMP_SCHEMA, FIELD_VALUES_SCHEMA
+from cdcbundle.streaming.field_state import compact, current_rows, start_table, start_upserts
 from cdcbundle.streaming.jobs import read_stream, start_grouping_stream
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -68,3 +71,76 @@ def test_a_gap_of_exactly_half_an_hour_starts_a_session(spark):
 def test_a_missing_json_value_counts_as_null(spark):
     profile = value_json_profile_of(feed(spark, (0, 0, 0, {}), (0, 1, 0, {"value_json": None}), (0, 2, 0, {"value_json": {"a": 1}})))
     assert {r["kind"]: r["images"] for r in profile.collect()} == {"null": 2, "object": 1}
+
+
+def commits(spark, *rows):
+    """Offset commits of one group on partition 0: (committed offset, seconds after the start)."""
+    made = [("g", "changes", 0, offset, START + timedelta(seconds=second), None, None) for offset, second in rows]
+    return spark.createDataFrame(made, CONSUMER_OFFSETS_SCHEMA)
+
+
+def test_backlog_counts_records_from_the_committed_offset_up_to_the_hour(spark):
+    records = feed(spark, (0, 4, 0, {}), (0, 5, 3600, {}), (0, 5, 3600, {}), (0, 6, 3601, {}), (0, 9, 7200, {}), (1, 9, 0, {}))
+    lags = consumer_lag_hourly_of(commits(spark, (5, 0), (6, 3601), (4, 7201), (4, 10800)), records)
+    assert [(r["partitions"], r["backlog"]) for r in lags.orderBy("hour").collect()] == [(1, 0), (1, 1), (1, 2), (1, 4)]
+
+
+@pytest.mark.parametrize("arrival, stalls", [(10, 1), (11, 0)])
+def test_a_group_stalls_only_if_a_record_was_waiting_at_the_first_commit(spark, arrival, stalls):
+    records = feed(spark, (0, 4, 0, {}), (0, 5, arrival, {}))
+    found = stalled_consumers_of(commits(spark, (5, 10), (5, 10), (5, 20), (6, 30)), records).collect()
+    assert [(r["committed_offset"], r["commits"]) for r in found] == [(5, 2)] * stalls
+
+
+def test_copies_of_a_position_that_differ_only_in_a_null_are_told_apart(spark):
+    rows = [("changes", 0, offset, START, kind, key, b"x") for offset, kind, key in ((0, 0, None), (0, 0, None), (1, 0, None), (1, 0, b""), (2, 0, None))]
+    found = dump_duplicate_rows_of(spark.createDataFrame(rows, DUMP_SCHEMA)).collect()
+    assert {r["offset"]: (r["rows"], r["identical"]) for r in found} == {0: (2, True), 1: (2, False)}
+
+
+def test_ties_among_hot_keys_go_by_key_and_shares_count_all_messages(spark):
+    records = feed(spark, *[(0, n, n, {"record_id": record}) for n, record in enumerate((3, 3, 2, 2, 1))])
+    top = hot_keys_top_of(records, 2).orderBy("rank").collect()
+    assert [(r["rank"], r["record_key"], r["share"]) for r in top] == [(1, "2_7", 0.4), (2, "3_7", 0.4)]
+    assert hot_keys_top_of(records.limit(0)).count() == 0
+
+
+def exported(spark, *rows):
+    """Exported field rows: (id, value)."""
+    made = [(id_, 7, None, 3, 1, value, None, 1, 1, None, START, START, None) for id_, value in rows]
+    return spark.createDataFrame(made, FIELD_VALUES_SCHEMA)
+
+
+def test_history_opens_no_version_for_an_unchanged_value_and_crosses_blocks(spark, monkeypatch):
+    monkeypatch.setattr(state, "LSN_BLOCK", 2)
+    changes = [(10, "u", "a"), (20, "u", "b"), (21, "u", "b"), (30, "d", None), (31, "d", None), (40, "c", "b"), (50, "u", "c")]
+    made = []
+    for lsn, op, value in changes:
+        image = {"id": 1, "organization_id": 7, "record_id": 1, "value": value}
+        sides = {"before": image} if op == "d" else {"after": image}
+        source = {"ts_ms": int(START.timestamp() * 1000) + lsn * 1000, "lsn": lsn}
+        made.append(("changes", 0, lsn, START, 0, None, json.dumps({"op": op, "source": source} | sides).encode()))
+    history = state.field_value_history_of(exported(spark, (1, "a"), (2, None)), spark.createDataFrame(made, DUMP_SCHEMA))
+    second = lambda name: (F.unix_seconds(name) - int(START.timestamp())).alias(name)
+    got = history.select("id", "version", "value", second("valid_from"), second("valid_to")).orderBy("id", "version").collect()
+    assert [tuple(r) for r in got] == [(1, 1, "a", 0, 20), (1, 2, "b", 20, 30), (1, 3, "b", 40, 50), (1, 4, "c", 50, None), (2, 1, None, 0, None)]
+
+
+def test_streamed_state_survives_restarts_replays_and_late_changes(spark, tmp_path):
+    source, table = str(tmp_path / "in"), str(tmp_path / "table")
+    start_table(exported(spark, (1, "old"), (2, "kept")), table)
+    newer, older = (feed(spark, (0, n, n, {"id": 1, "value": value})) for n, value in ((9, "newer"), (5, "older")))
+    for number, batch in enumerate((newer, older, newer)):
+        batch.coalesce(1).write.mode("append").parquet(source)
+        start_upserts(read_stream(spark, source), table, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+        start_table(exported(spark, (1, "old"), (2, "kept")), table)
+        assert {r["id"]: r["value"] for r in current_rows(spark, table).collect()} == {1: "newer", 2: "kept"}
+    compact(spark, table, str(tmp_path / "small"))
+    assert spark.read.parquet(str(tmp_path / "small")).count() == 2
+    assert current_rows(spark, str(tmp_path / "small")).exceptAll(current_rows(spark, table)).isEmpty()
+
+
+def test_recovered_changes_are_written_apart(spark, tmp_path):
+    records = feed(spark, (0, 0, 0, {"value": "plain"}), (0, 1, 1, {"value": "back", "sync_token": 5}))
+    land_recovered_changes(records, str(tmp_path / "recovered"))
+    assert [r["value"] for r in spark.read.parquet(str(tmp_path / "recovered")).collect()] == ["back"]
