@@ -9,17 +9,15 @@ the same order.
 
 A large group of near copies would give a pair for any two of them.  Instead,
 each text is compared with the text in the middle of each of its buckets, the one
-that shares most sketches with others.  Texts that are still apart are then
-compared with their neighbours in the bucket, sorted so that texts with more
-sketches in common stand together.  The work grows with the number of texts, not
-with the square of a group.  In a bucket of up to :data:`NEIGHBOURS` + 1 texts this
-compares all of them; in a larger one, a text that is near to a few others only,
-and not to the middle, can be missed in one bucket and is found through another.
+that shares most sketches with others.  That joins most of a group, and pairs
+inside a group need no comparison.  Of the texts of a bucket that are still apart,
+all pairs meet: a profile of their shingles rules out those that differ too much,
+never a near duplicate, and the alignment decides the rest.  Each text's closest
+pair goes first, since the groups that it joins spare most of the others.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,13 +29,14 @@ from pyspark.sql import functions as F
 from cdcbundle.llm.arrow import BASE, MIX, mix, runs, slices, words
 from cdcbundle.llm.components import components
 from cdcbundle.llm.edits import common_length
-from cdcbundle.llm.tables import settled, table
+from cdcbundle.llm.tables import settled, sieved, table
 
 SHINGLE = 5
 SKETCHES = 16
 KEPT = 3
 SIMILAR = 0.8
-NEIGHBOURS = 8
+PROFILE_WORDS = 16
+BLOCK = 1000
 SALTS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * MIX)
 
 
@@ -70,8 +69,17 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(sketches)
 
 
+def shingle_profile(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1,024 groups of shingles, as bits of 16 integers, whether a text has an odd number of them.
+
+    Profiles differ in no more bits than texts have shingles without a counterpart.
+    """
+    groups = (shingles >> np.uint64(54)).astype(np.int64)
+    return np.packbits(np.bincount(groups, minlength=PROFILE_WORDS * 64) & 1 > 0).view(np.int64)
+
+
 def sketched(documents: DataFrame) -> DataFrame:
-    """``doc_id``, the text's digest, its number of shingles and its sketches for every document."""
+    """``doc_id``, the text's digest, its number of shingles, their profile and its sketches for every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,13 +94,14 @@ def sketched(documents: DataFrame) -> DataFrame:
                         "doc_id": part.column("doc_id"),
                         "digest": part.column("digest"),
                         "size": pa.array([len(f) for f in found], pa.int32()),
+                        "profile": pa.array([shingle_profile(f) for f in found], pa.list_(pa.int64())),
                         "sketches": pa.ListArray.from_arrays(ends, flat),
                     }
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.md5("text").alias("digest"), "text").mapInArrow(
-        sketch, f"doc_id {kind}, digest string, size int, sketches array<long>"
+        sketch, f"doc_id {kind}, digest string, size int, profile array<long>, sketches array<long>"
     )
 
 
@@ -117,7 +126,8 @@ def near_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 found = [(shingles_of(hashes[a:b]) >> np.uint64(32)).astype(np.uint32).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "shingles": pa.array(found, pa.binary())})
 
-    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi")
+    hashed = F.xxhash64("doc_id").alias("id_hash")
+    texts = sieved(documents.select("doc_id", "text", hashed), "id_hash", needed.select(hashed)).join(needed, "doc_id", "left_semi")
     texts = settled(texts.mapInArrow(cut, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, shingles binary"))
 
     @F.pandas_udf("boolean")
@@ -129,31 +139,42 @@ def near_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return settled(both.filter(near("x", "y")).select("a", "b"))
 
 
-def neighbours(members: DataFrame) -> DataFrame:
-    """Pairs of bucket members of different parts that stand close together, sorted by their other sketches.
+def pairs_apart(members: DataFrame, block: int = BLOCK) -> DataFrame:
+    """All pairs of bucket members of different parts that can be near duplicates by size and profile.
 
-    Members are dealt to tasks by range of this order, so a large bucket is
-    spread over many.  Texts must have a second sketch in common, which texts
-    with 0.8 of their shingles in common fail to have in 1 of 4,000 cases.
+    ``members`` has ``key``, ``members`` (their number in the bucket), ``id``,
+    ``size``, ``part`` and ``profile``.  Returns ``a``, ``b`` and ``apart``, the
+    bits in which their profiles differ, once per pair.  A bucket is cut into
+    blocks of about ``block`` texts, and any two blocks meet on their own, so a
+    large bucket is spread over many tasks.
     """
-    kind = members.schema["id"].dataType.simpleString()
+    blocks = F.ceil(F.col("members") / block).cast("int")
+    dealt = members.withColumn("last", blocks - 1).withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    x = dealt.withColumn("row", F.col("own")).withColumn("column", F.explode(F.sequence("own", "last"))).alias("x")
+    y = dealt.withColumn("column", F.col("own")).withColumn("row", F.explode(F.sequence(F.lit(0), "own"))).alias("y")
+    apart = sum((F.bit_count(F.col("x.profile")[n].bitwiseXOR(F.col("y.profile")[n])) for n in range(PROFILE_WORDS)), F.lit(0))
+    met = x.join(
+        y,
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.row") == F.col("y.row"))
+        & (F.col("x.column") == F.col("y.column"))
+        & (F.col("x.part") != F.col("y.part"))
+        & ((F.col("x.row") < F.col("x.column")) | (F.col("x.id") < F.col("y.id")))
+        & (F.least("x.size", "y.size") >= SIMILAR * F.greatest("x.size", "y.size"))
+        & (9 * apart <= F.col("x.size") + F.col("y.size")),  # a ninth at most has no counterpart
+    )
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"), apart.alias("apart")).distinct()
 
-    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        recent: deque = deque(maxlen=NEIGHBOURS)
-        for batch in batches:
-            pairs = []
-            for key, id_, size, part, others in zip(*(batch[c] for c in ("key", "id", "size", "part", "others"))):
-                if recent and recent[-1][0] != key:
-                    recent.clear()
-                own = set(others)
-                for _, other, its_size, its_part, its_others in recent:
-                    if part != its_part and min(size, its_size) >= SIMILAR * max(size, its_size) and not own.isdisjoint(its_others):
-                        pairs.append((min(id_, other), max(id_, other)))
-                recent.append((key, id_, size, part, own))
-            yield pd.DataFrame(pairs, columns=["a", "b"])
 
-    dealt = members.repartitionByRange("key", "others", "id").sortWithinPartitions("key", "others", "id")
-    return dealt.mapInPandas(pair, f"a {kind}, b {kind}")
+def closest(pairs: DataFrame) -> DataFrame:
+    """Of ``pairs`` (a, b, apart), each text's pair that is least apart."""
+    ends = pairs.select(F.col("a").alias("id"), "apart", "a", "b").union(pairs.select("b", "apart", "a", "b"))
+    return ends.groupBy("id").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
+
+
+def parted(rows: DataFrame, column: str, groups: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the component of the text in ``column`` as ``name``; a text without links is its own."""
+    return rows.join(groups.select(F.col("node").alias(column), F.col("component").alias(name)), column, "left").withColumn(name, F.coalesce(name, column))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -168,11 +189,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     rows = settled(sketched(documents))
     known = rows.filter(F.col("doc_id").isNotNull() & F.col("digest").isNotNull())
-    texts = settled(known.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")))
-    keys = texts.select("id", "size", F.posexplode("sketches").alias("at", "key"), "sketches")
+    texts = settled(known.groupBy("digest").agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("size", "profile", "sketches"))))
+    keys = texts.select("id", "size", F.explode("sketches").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    turned = F.slice(F.concat("sketches", "sketches"), F.col("at") + 2, F.greatest(F.size("sketches") - 1, F.lit(1)))
-    met = settled(keys.join(shared, "key").select("key", "id", "size", "members", turned.alias("others")))
+    met = settled(keys.join(shared, "key").select("key", "id", "size", "members"))
 
     weights = met.groupBy("id").agg(F.sum("members").alias("weight"))
     ranked = F.struct("weight", F.xxhash64("id").alias("draw"), "id", "size")
@@ -182,13 +202,18 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     first = settled(first.select(F.least("id", "middle.id").alias("a"), F.greatest("id", "middle.id").alias("b")).distinct())
     links = near_links(first, documents)
 
-    groups = components(links)
-    placed = met.join(groups, met["id"] == groups["node"], "left").select("key", "id", "size", "others", F.coalesce("component", "id").alias("part"))
+    placed = parted(met, "id", components(links), "part")
     mixed = placed.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least != most").select("key")
-    rest = neighbours(placed.join(mixed, "key")).distinct().join(first, ["a", "b"], "left_anti")
-    more = near_links(settled(rest), documents)
+    members = placed.join(mixed, "key").join(texts.select("id", "profile"), "id")
+    rest = settled(pairs_apart(members).join(first, ["a", "b"], "left_anti"))
+    nearest = settled(closest(rest))
+    links = links.union(near_links(nearest, documents))
+
+    groups = components(links)
+    rest = parted(parted(rest, "a", groups, "x"), "b", groups, "y").filter("x != y").select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    links = links.union(near_links(settled(rest), documents))
 
-    groups = components(links.union(more).union(_same_id(known, texts)))
+    groups = components(links.union(_same_id(known, texts)))
     copies = rows.join(texts.select("digest", "id"), "digest", "left").select("doc_id", F.coalesce("id", "doc_id").alias("copy_of"))
     return copies.join(groups, copies["copy_of"] == groups["node"], "left").select("doc_id", "copy_of", F.coalesce("component", "copy_of").alias("group_id"))
 

@@ -61,6 +61,30 @@ def test_near_duplicates_match_brute_force(spark):
     assert len(found) == len(rows) and group[1] == 1 and group[2] == 2
 
 
+def test_near_copies_are_found_among_many_texts_of_one_template(spark):
+    template, rows = prose(300, 500), []
+    for n in range(400):
+        places = random.Random(n).sample(range(300), 10)
+        for copy, own in enumerate((places[:5], places)):
+            words = template.split()
+            for at in own:
+                words[at] = f"own{n}x{at}"
+            rows.append((2 * n + copy, " ".join(words)))
+    shingles = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for _, t in rows for w in [t.split()]]
+    near = [(a, b) for b in range(len(rows)) for a in range(b) if 9 * len(shingles[a] & shingles[b]) >= 4 * (len(shingles[a]) + len(shingles[b]))]
+    group = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(texts(spark, rows)).collect()}
+    assert len(near) >= 300 and [(a, b) for a, b in near if group[a] != group[b]] == []
+    assert len(set(group.values())) > 100
+
+
+def test_pairs_of_a_bucket_do_not_depend_on_its_blocks(spark):
+    draw = random.Random(2)
+    rows = [(key, 90, n, 400, n % 7, [draw.getrandbits(6) for _ in range(16)]) for key in (1, 2) for n in range(key, 90 + key)]
+    members = spark.createDataFrame(rows, "key long, members long, id long, size int, part long, profile array<long>")
+    found = [sorted(map(tuple, near_duplicates.pairs_apart(members, block).collect())) for block in (7, 1000)]
+    assert found[0] == found[1] and found[0]
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     tests = spark.createDataFrame([(1, prose(40, 77)), (2, prose(20, 78)), (3, None), (4, "short one"), (1, prose(40, 77))], "item_id long, text string")
     leak = changed(prose(40, 77), 5, 19, 30)
