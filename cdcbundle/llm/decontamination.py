@@ -92,26 +92,31 @@ class TestTexts:
             same = self.hashes[first:last] == own[first + shift : last + shift]
             for text in range(low, high):
                 start, end = max(first, int(self.bounds[text])), min(last, int(self.bounds[text + 1]))
-                passage = best_stretch(same[start - first : end - first])
-                if passage:
-                    a, b = passage
+                for a, b in alike_stretches(same[start - first : end - first]):
                     yield row, int(self.ids[text]), start + shift + a, start + shift + b, int(same[start - first + a : start - first + b].sum())
 
 
-def best_stretch(same: np.ndarray) -> tuple[int, int] | None:
-    """The stretch with the most agreeing words for its disagreeing ones, if it is long and alike enough.
+def alike_stretches(same: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The longest stretch that is long and alike enough, then the longest ones on both sides of it, and so on.
 
     An agreeing word counts ``1 - LEAST_MATCH`` and a differing one
-    ``-LEAST_MATCH``, so every stretch with a sum of 0 or more is alike enough;
-    the one with the highest sum begins and ends with agreeing words.
+    ``-LEAST_MATCH``, in hundredths, so the stretches with a sum of 0 or more are
+    those alike enough.  A stretch begins and ends with agreeing words.
     """
-    if same.sum() < LEAST_WORDS * LEAST_MATCH:
-        return None
-    sums = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - LEAST_MATCH, -LEAST_MATCH))])
-    gains = sums - np.minimum.accumulate(sums)
-    end = int(np.argmax(gains))
-    start = int(np.flatnonzero(sums[: end + 1] == sums[: end + 1].min())[-1])
-    return (start, end) if end - start >= LEAST_WORDS else None
+    rest = [(0, len(same))]
+    while rest:
+        low, high = rest.pop()
+        at = np.flatnonzero(same[low:high])
+        if len(at) < LEAST_WORDS * LEAST_MATCH:
+            continue
+        match = round(100 * LEAST_MATCH)
+        sums = np.concatenate([[0], np.cumsum(np.where(same[low:high], 100 - match, -match))])
+        starts = at[np.searchsorted(-np.minimum.accumulate(sums[at]), -sums[at + 1])]  # the first from which the sum up to each word is 0 or more
+        longest = int(np.argmax(at - starts))
+        start, end = low + int(starts[longest]), low + int(at[longest]) + 1
+        if end - start >= LEAST_WORDS:
+            yield start, end
+            rest += [(low, start), (end, high)]
 
 
 def test_blocks(tests: DataFrame, key: str = "item_id") -> Iterator[TestTexts]:

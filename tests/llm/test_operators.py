@@ -95,6 +95,16 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontamination.contaminated(rows, tests.limit(0)).count() == 0
 
 
+def test_longest_passages_are_found_beside_each_other(spark):
+    words = lambda same: np.array([c == "=" for c in same])
+    assert [*decontamination.alike_stretches(words("==x" + "=" * 12))] == [(0, 15)]
+    assert sorted(decontamination.alike_stretches(words("=" * 14 + "x" * 20 + "==x====x====x====" + "xx"))) == [(0, 14), (34, 51)]
+    assert [*decontamination.alike_stretches(words("=" * 12 + "xx"))] == []
+    tests = spark.createDataFrame([(1, prose(15, 90))], "item_id long, text string")
+    rows = texts(spark, [(1, prose(30, 4) + " " + changed(prose(15, 90), 2))])
+    assert [tuple(r) for r in decontamination.contaminated(rows, tests).collect()] == [(1, 1, 30, 45, 14)]
+
+
 def test_repeated_lines_match_brute_force(spark):
     from cdcbundle.llm.edits import edit_distance
 
