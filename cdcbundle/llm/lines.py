@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcbundle.llm.arrow import characters, mix, piece_hashes, prefix_hashes, slices
+from cdcbundle.llm.components import components
 from cdcbundle.llm.edits import edit_distance
 from cdcbundle.llm.tables import settled, sieved, table
 
@@ -114,31 +115,68 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return both.select("line_id", "other_id", distance("line", "other").alias("edits")).filter(F.col("edits").isNotNull())
 
 
-def repeated_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS) -> DataFrame:
-    """Lines of ``documents`` (doc_id, text) that an earlier line repeats, up to ``edits`` edits.
-
-    Lines are ordered by document id and place.  Of equal lines the first
-    stays; it goes too if a different line within the distance comes earlier.
-    Returns ``doc_id``, ``line_no``, ``line_id``, the place of the earliest such
-    line (``first_doc_id``, ``first_line_no``) and the ``edits`` between them.
-    Lines under ``least`` characters, and null and empty texts, never count as
-    repeated.  Rows that repeat a document are one document.
-    """
+def _linked(documents: DataFrame, edits: int, least: int) -> tuple[DataFrame, DataFrame]:
+    """Every line's places with the earliest place of an equal or near line, and the links between near lines, both ways."""
     lines = document_lines(documents, least)
     place = F.struct("doc_id", "line_no")
     places = settled(lines.select("line_id", "doc_id", "line_no").distinct())
-    firsts = places.groupBy("line_id").agg(F.min(place).alias("first"))
+    firsts = places.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     near = settled(near_lines(lines, edits))
     links = near.unionByName(near.select(F.col("other_id").alias("line_id"), F.col("line_id").alias("other_id"), "edits"))
     earlier = links.join(firsts.select(F.col("line_id").alias("other_id"), F.col("first").alias("origin")), "other_id")
     earlier = earlier.groupBy("line_id").agg(F.min(F.struct("origin", "edits")).alias("near"))
     origins = firsts.join(earlier, "line_id", "left").select(
-        "line_id", F.least(F.struct(F.col("first").alias("origin"), F.lit(0).alias("edits")), "near").alias("from")
+        "line_id", "copies", F.least(F.struct(F.col("first").alias("origin"), F.lit(0).alias("edits")), "near").alias("from")
     )
-    found = places.join(origins, "line_id").filter(place != F.col("from.origin"))
-    return found.select(
-        "doc_id", "line_no", "line_id", F.col("from.origin.doc_id").alias("first_doc_id"), F.col("from.origin.line_no").alias("first_line_no"), "from.edits"
+    found = places.join(origins, "line_id").select(
+        "doc_id",
+        "line_no",
+        "line_id",
+        F.col("from.origin.doc_id").alias("first_doc_id"),
+        F.col("from.origin.line_no").alias("first_line_no"),
+        "from.edits",
+        "copies",
+        (place != F.col("from.origin")).alias("repeats"),
     )
+    return found, links
+
+
+def line_classes(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS) -> DataFrame:
+    """Every line of ``documents`` (doc_id, text) that has a copy or a near line, the earliest ones included.
+
+    Returns the columns of :func:`repeated_lines`, where an earliest line names
+    its own place, and ``class_id``, the same for all lines that a chain of near
+    lines connects, and ``n_links``, the number of different lines within
+    ``edits`` edits.
+    """
+    found, links = _linked(documents, edits, least)
+    counts = links.groupBy("line_id").agg(F.count("*").alias("n_links"))
+    classes = components(links.select(F.col("line_id").alias("a"), F.col("other_id").alias("b")))
+    classes = counts.join(classes.select(F.col("node").alias("line_id"), "component"), "line_id")
+    joined = found.join(classes, "line_id", "left").filter("copies > 1 OR n_links > 0")
+    return joined.select(
+        "doc_id",
+        "line_no",
+        "line_id",
+        "first_doc_id",
+        "first_line_no",
+        "edits",
+        F.coalesce("component", "line_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+
+
+def repeated_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS) -> DataFrame:
+    """Lines of ``documents`` (doc_id, text) that an earlier line repeats, up to ``edits`` edits.
+
+    Lines are ordered by document id and place.  Of equal lines the first
+    stays; it goes too if a different line within the distance comes earlier.
+    Returns ``doc_id``, ``line_no``, ``line_id``, the place of the earliest such
+    line (``first_doc_id``, ``first_line_no``) and the ``edits`` between them.
+    Lines under ``least`` characters, and null and empty texts, never count as
+    repeated.  Rows that repeat a document are one document.
+    """
+    return _linked(documents, edits, least)[0].filter("repeats").drop("copies", "repeats")
 
 
 def without_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -168,8 +206,8 @@ def without_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the documents that repeats an earlier one, up to two edits, with the place of the earliest."""
-    return repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    """Every line of the documents with a copy or a line up to two edits away, its class and the place of the earliest."""
+    return line_classes(table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def without_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -127,6 +127,15 @@ def test_repeated_lines_match_brute_force(spark):
     assert rest[90] is None and rest[91] == "" and len(rest) == len(rows) + 3
 
 
+def test_lines_keep_all_their_links(spark):
+    first = "a line that stands in many texts"
+    rows = texts(spark, [(1, "xy" + first), (2, first + "zw"), (3, first), (4, first), (5, "some other line without any copy")])
+    found = {r["doc_id"]: r for r in lines.line_classes(rows).collect()}
+    assert {d: r["n_links"] for d, r in found.items()} == {1: 1, 2: 1, 3: 2, 4: 2}
+    assert len({r["class_id"] for r in found.values()}) == 1
+    assert {d: r["first_doc_id"] for d, r in found.items()} == {1: 1, 2: 2, 3: 1, 4: 1}
+
+
 def test_toxicity_generalises_to_held_out_texts(spark):
     # Texts and insults are made up for the test.
     toxic = lambda n: n % 4 == 0
