@@ -28,10 +28,10 @@ EDITS = 2
 LEAST_CHARS = 24
 
 
-def document_lines(documents: DataFrame, least: int = LEAST_CHARS) -> DataFrame:
-    """Lines of at least ``least`` characters: ``doc_id``, ``line_no`` from 0, ``line`` and its hash ``line_id``."""
+def document_lines(documents: DataFrame) -> DataFrame:
+    """Lines that are not blank: ``doc_id``, ``line_no`` from 0, ``line`` and its hash ``line_id``."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.filter(F.char_length("line") >= least).withColumn("line_id", F.xxhash64("line"))
+    return lines.filter(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
 
 
 def segment(lengths: np.ndarray, number: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,11 +117,11 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
 def _linked(documents: DataFrame, edits: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Every line's places with the earliest place of an equal or near line, and the links between near lines, both ways."""
-    lines = document_lines(documents, least)
+    lines = document_lines(documents)
     place = F.struct("doc_id", "line_no")
     places = settled(lines.select("line_id", "doc_id", "line_no").distinct())
     firsts = places.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    near = settled(near_lines(lines, edits))
+    near = settled(near_lines(lines.filter(F.char_length("line") >= least), edits))
     links = near.unionByName(near.select(F.col("other_id").alias("line_id"), F.col("line_id").alias("other_id"), "edits"))
     earlier = links.join(firsts.select(F.col("line_id").alias("other_id"), F.col("first").alias("origin")), "other_id")
     earlier = earlier.groupBy("line_id").agg(F.min(F.struct("origin", "edits")).alias("near"))
@@ -173,8 +173,9 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST_
     stays; it goes too if a different line within the distance comes earlier.
     Returns ``doc_id``, ``line_no``, ``line_id``, the place of the earliest such
     line (``first_doc_id``, ``first_line_no``) and the ``edits`` between them.
-    Lines under ``least`` characters, and null and empty texts, never count as
-    repeated.  Rows that repeat a document are one document.
+    Lines under ``least`` characters repeat only equal ones; blank lines, and
+    null and empty texts, never count as repeated.  Rows that repeat a document
+    are one document.
     """
     return _linked(documents, edits, least)[0].filter("repeats").drop("copies", "repeats")
 

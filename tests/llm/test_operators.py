@@ -116,9 +116,10 @@ def test_repeated_lines_match_brute_force(spark):
         for line in text:
             for _ in range(draw.randint(0, 3)):
                 line[draw.randrange(len(line))] = draw.choice(["", "x", "yz"])
-        rows.append((doc, "\n".join(map("".join, text))))
-    all_lines = [(d, n, x) for d, t in rows for n, x in enumerate(t.split("\n")) if len(x) >= 24]
-    expected = {(d, n) for i, (d, n, x) in enumerate(all_lines) if any(edit_distance(x, y, 2) is not None for _, _, y in all_lines[:i])}
+        rows.append((doc, "\n".join([*map("".join, text), "", f"short {doc % 50}"])))
+    all_lines = [(d, n, x) for d, t in rows for n, x in enumerate(t.split("\n")) if x.strip()]
+    near = lambda x, y: x == y or min(len(x), len(y)) >= 24 and edit_distance(x, y, 2) is not None
+    expected = {(d, n) for i, (d, n, x) in enumerate(all_lines) if any(near(x, y) for _, _, y in all_lines[:i])}
     table = texts(spark, [*rows, (90, None), (91, ""), (None, "a line of a text without id")])
     found = lines.repeated_lines(table)
     assert {(r["doc_id"], r["line_no"]) for r in found.collect()} == expected and expected
