@@ -1,13 +1,16 @@
-"""Token ids of texts, by a byte-level BPE vocabulary in a ``tokenizers`` JSON file."""
+"""Token ids of texts, by the BPE vocabularies in ``tokenizers`` JSON files."""
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -16,9 +19,9 @@ VOCABULARY = "byte_bpe_50k.json"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """Path of the vocabulary in ``folder``, or in the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """Path of the vocabulary ``name`` in ``folder``, or in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _letters() -> dict[str, int]:
@@ -62,3 +65,49 @@ def document_ids(texts: Iterator[str | None], path: str, end: int) -> Iterator[n
     encode = token_ids(path)
     for text in texts:
         yield np.append(encode(text) if text else np.empty(0, np.uint32), np.uint32(end))
+
+
+WORD_VOCABULARY = "word_bpe_49k.json"
+# How the lower-case vocabulary with word ends cuts a text; white space is dropped.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
+
+
+class WordIds(dict):
+    """Ids of texts by a vocabulary with word ends, as little-endian 32-bit integers.
+
+    Such a vocabulary merges within words only, so the ids of a text are those of
+    its words in turn.  The dictionary keeps the ids of up to ``most`` short
+    words; the tokenizer is asked once for each.
+    """
+
+    def __init__(self, path: str, most: int = 200_000) -> None:
+        super().__init__()
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        with open(path, encoding="utf-8") as file:
+            self.special = [t["content"] for t in json.load(file)["added_tokens"]]
+
+    def encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encoded(word)
+        if len(word) <= 40:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def __call__(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return self.encoded(text)
+        if text.isascii():
+            return b"".join(map(self.__getitem__, ASCII_WORDS.findall(text.lower())))
+        lower = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()  # a capital sigma has one small form here
+        return b"".join(map(self.__getitem__, WORDS.findall(lower)))
+
+
+@lru_cache(2)
+def word_ids(path: str) -> WordIds:
+    """The vocabulary with word ends at ``path``, loaded once per process."""
+    return WordIds(path)
