@@ -77,24 +77,32 @@ class WordIds(dict):
     """Ids of texts by a vocabulary with word ends, as little-endian 32-bit integers.
 
     Such a vocabulary merges within words only, so the ids of a text are those of
-    its words in turn.  The dictionary keeps the ids of up to ``most`` short
-    words; the tokenizer is asked once for each.
+    its words in turn.  The dictionary keeps the ids of the first ``most`` words.
+    New words go to ``tiktoken``, with a space as the mark of their end: no word
+    holds one, and as the vocabulary's first merges tie the mark to the last byte.
     """
 
     def __init__(self, path: str, most: int = 200_000) -> None:
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         with open(path, encoding="utf-8") as file:
-            self.special = [t["content"] for t in json.load(file)["added_tokens"]]
+            content = json.load(file)
+        self.special = [t["content"] for t in content["added_tokens"]]
+        byte, mark = _letters(), content["model"]["end_of_word_suffix"]
+        ranks = {
+            bytes(byte[c] for c in token.removesuffix(mark)) + b" " * token.endswith(mark): n
+            for token, n in content["model"]["vocab"].items()
+            if token not in self.special
+        }
+        self.fast = tiktoken.Encoding("word-ends", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
     def encoded(self, text: str) -> bytes:
+        """Ids of any text, by the tokenizer itself."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encoded(word)
-        if len(word) <= 40:
-            if len(self) >= self.most:
-                self.clear()
+        ids = np.array(self.fast.encode_ordinary(word + " "), "<u4").tobytes()
+        if len(self) < self.most:
             self[word] = ids
         return ids
 
