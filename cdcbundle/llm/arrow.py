@@ -1,6 +1,6 @@
 """Arrow batches of text as numpy arrays: words, their hashes and their rows.
 
-Functions here run inside Spark tasks.  They work on slices of a few megabytes,
+Functions here run inside Spark tasks.  They work on slices of a quarter megabyte,
 so a task's memory does not grow with the batch, the partition or the table.
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0xD6E8FEB86659FD93)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -21,9 +21,6 @@ BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64
 # Letters and digits of ASCII and every byte of a longer UTF-8 sequence belong to words.
 WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
-_powers: dict[str, np.ndarray] = {}
-
-
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text; a longer text is a slice of its own."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
@@ -51,15 +48,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _base_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    steps = np.full((2, size), [[BASE], [BASE_INVERSE]], np.uint64)
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
+
+
+POWERS = _base_powers(SLICE_BYTES + 2)
+
+
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, from 0 to ``size``."""
-    if len(_powers.get("up", ())) <= size:
-        room = max(size + 1, SLICE_BYTES + 1)
-        for name, base in (("up", BASE), ("down", BASE_INVERSE)):
-            steps = np.full(room, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"], _powers["down"]
+    """Powers of the hash base and of its inverse, from 0 to ``size``; those for longer texts are not kept."""
+    return POWERS if size < len(POWERS[0]) else _base_powers(size + 1)
 
 
 def prefix_hashes(values: np.ndarray) -> np.ndarray:

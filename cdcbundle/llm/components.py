@@ -40,3 +40,8 @@ def components(links: DataFrame) -> DataFrame:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
         before = state
         now = settled(_linked_to_least(_linked_to_least(now, False), True))
+
+
+def parted(rows: DataFrame, column: str, groups: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the component of the node in ``column`` as ``name``; a node without links is its own."""
+    return rows.join(groups.select(F.col("node").alias(column), F.col("component").alias(name)), column, "left").withColumn(name, F.coalesce(name, column))

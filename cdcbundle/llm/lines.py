@@ -4,7 +4,7 @@ Exact copies are found by hash.  For near copies, every line is cut into one
 segment more than the edits allowed, so two lines within that distance share at
 least one segment unchanged.  An index holds the segments by line length and
 segment number; each line looks up those of its substrings that could be such a
-segment of a line as long or slightly shorter.  Pairs that meet there are
+segment of a line as long or slightly shorter.  Lines that meet there are
 verified by a banded bit-parallel edit distance.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcbundle.llm.arrow import characters, mix, piece_hashes, prefix_hashes, slices
-from cdcbundle.llm.components import components
+from cdcbundle.llm.components import components, parted
 from cdcbundle.llm.edits import edit_distance
 from cdcbundle.llm.tables import settled, sieved, table
 
@@ -41,8 +41,8 @@ def segment(lengths: np.ndarray, number: int, edits: int) -> tuple[np.ndarray, n
     return number * short + np.maximum(0, number - longer), short + (number >= longer)
 
 
-def substring_keys(column: pa.Array, edits: int, probe: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``column`` and keys of their segments or, with ``probe``, of the substrings to look up.
+def substring_keys(column: pa.Array, edits: int, probe: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``column``, keys of their segments or, with ``probe``, of the substrings to look up, and which are the row's own segments.
 
     A substring is looked up where at most ``edits`` edits could have moved the
     segment to, given how many can lie before and after it.
@@ -50,7 +50,7 @@ def substring_keys(column: pa.Array, edits: int, probe: bool) -> tuple[np.ndarra
     points, bounds = characters(column)
     sums = prefix_hashes(mix(points.astype(np.uint64) + np.uint64(1)))
     lengths, starts = np.diff(bounds), bounds[:-1]
-    rows, keys = [], []
+    rows, keys, own = [], [], []
     for shorter in range(edits + 1) if probe else (0,):
         target = lengths - shorter
         for number in range(edits + 1):
@@ -65,7 +65,8 @@ def substring_keys(column: pa.Array, edits: int, probe: bool) -> tuple[np.ndarra
                 salt = target[row].astype(np.uint64) * np.uint64(edits + 1) + np.uint64(number)
                 rows.append(row)
                 keys.append(mix(piece_hashes(sums, at, at + size[row]) + mix(salt)))
-    return np.concatenate(rows), np.concatenate(keys)
+                own.append((begin[row] == start[row]) & (shorter == 0))
+    return np.concatenate(rows), np.concatenate(keys), np.concatenate(own)
 
 
 def pair_profiles(column: pa.Array) -> np.ndarray:
@@ -90,20 +91,23 @@ def _keyed(lines: DataFrame, edits: int, probe: bool) -> DataFrame:
                 ids = part.column("line_id").to_numpy()
                 part = part.take(pa.array(np.unique(ids, return_index=True)[1]))  # copies of a line look up the same
                 ids, profiles = part.column("line_id").to_numpy(), pair_profiles(part.column("line"))
-                rows, keys = substring_keys(part.column("line"), edits, probe)
-                yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "line_id": ids[rows], "profile": profiles.view(np.int64)[rows]})
+                rows, keys, own = substring_keys(part.column("line"), edits, probe)
+                yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "line_id": ids[rows], "profile": profiles.view(np.int64)[rows], "own": own})
 
-    return lines.select("line_id", "line").mapInArrow(keyed, "key long, line_id long, profile long")
+    return lines.select("line_id", "line").mapInArrow(keyed, "key long, line_id long, profile long, own boolean")
 
 
-def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs of different lines at most ``edits`` edits apart: ``line_id``, ``other_id`` and ``edits``, once per pair."""
-    index, probes = _keyed(lines, edits, False).alias("i"), _keyed(lines, edits, True).alias("p")
-    alike = F.bit_count(F.col("i.profile").bitwiseXOR(F.col("p.profile"))) <= 4 * edits
-    met = index.join(probes, (F.col("i.key") == F.col("p.key")) & (F.col("i.line_id") != F.col("p.line_id")) & alike)
-    pairs = met.select(F.least("i.line_id", "p.line_id").alias("line_id"), F.greatest("i.line_id", "p.line_id").alias("other_id"))
-    pairs = settled(pairs.distinct())
-    needed = pairs.select("line_id").union(pairs.select("other_id")).distinct()
+def line_company(lines: DataFrame, edits: int) -> DataFrame:
+    """Lines that meet another one at a key: ``key``, ``line_id``, ``profile`` and whether the key is an ``own`` segment, each once."""
+    segments = _keyed(lines, edits, False).groupBy("key").agg(F.min(F.struct("line_id", "profile")).alias("least"), F.max("line_id").alias("most"))
+    others = (F.col("least.line_id") != F.col("most")) | (F.col("least.line_id") != F.col("line_id"))
+    met = settled(_keyed(lines, edits, True).join(segments, "key").filter(others).select("key", "line_id", "profile", "own", "least").distinct())
+    return met.drop("least").union(met.select("key", "least.line_id", "least.profile", F.lit(True))).distinct()
+
+
+def verified(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of line ids whose lines are at most ``edits`` edits apart, with their distance."""
+    needed = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
     wanted = sieved(lines.select("line_id", "line"), "line_id", needed)
     texts = settled(wanted.join(needed, "line_id", "left_semi").dropDuplicates(["line_id"]))
 
@@ -111,73 +115,69 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     def distance(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([edit_distance(x, y, edits) for x, y in zip(a, b)], dtype="Int32")
 
-    both = pairs.join(texts, "line_id").join(texts.select(F.col("line_id").alias("other_id"), F.col("line").alias("other")), "other_id")
-    return both.select("line_id", "other_id", distance("line", "other").alias("edits")).filter(F.col("edits").isNotNull())
+    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    return settled(both.select("a", "b", distance("x", "y").alias("edits")).filter(F.col("edits").isNotNull()))
 
 
-def _linked(documents: DataFrame, edits: int, least: int) -> tuple[DataFrame, DataFrame]:
-    """Every line's places with the earliest place of an equal or near line, and the links between near lines, both ways."""
-    lines = document_lines(documents)
-    place = F.struct("doc_id", "line_no")
-    places = settled(lines.select("line_id", "doc_id", "line_no").distinct())
-    firsts = places.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    near = settled(near_lines(lines.filter(F.char_length("line") >= least), edits))
-    links = near.unionByName(near.select(F.col("other_id").alias("line_id"), F.col("line_id").alias("other_id"), "edits"))
-    earlier = links.join(firsts.select(F.col("line_id").alias("other_id"), F.col("first").alias("origin")), "other_id")
-    earlier = earlier.groupBy("line_id").agg(F.min(F.struct("origin", "edits")).alias("near"))
-    origins = firsts.join(earlier, "line_id", "left").select(
-        "line_id", "copies", F.least(F.struct(F.col("first").alias("origin"), F.lit(0).alias("edits")), "near").alias("from")
-    )
-    found = places.join(origins, "line_id").select(
-        "doc_id",
-        "line_no",
-        "line_id",
-        F.col("from.origin.doc_id").alias("first_doc_id"),
-        F.col("from.origin.line_no").alias("first_line_no"),
-        "from.edits",
-        "copies",
-        (place != F.col("from.origin")).alias("repeats"),
-    )
-    return found, links
+def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """Links (a, b, edits) between different lines at most ``edits`` edits apart, enough to connect all that are near.
+
+    At each key the lines are compared with one of them, the one that meets most
+    others.  That joins most of a family of near lines.  Where lines of several
+    classes are left at a key, each of them meets those of the other classes.
+    """
+    met = settled(line_company(lines, edits))
+    crowds = met.groupBy("key").agg(F.count("*").alias("crowd"))
+    weights = met.join(crowds, "key").groupBy("line_id").agg(F.sum("crowd").alias("weight"))
+    ranked = F.struct("weight", F.xxhash64("line_id").alias("draw"), "line_id", "profile")
+    middles = met.filter("own").join(weights, "line_id").groupBy("key").agg(F.max(ranked).alias("middle"))
+    apart = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y)))
+    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    first = met.join(middles, "key").filter((F.col("line_id") != F.col("middle.line_id")) & (apart("profile", "middle.profile") <= 4 * edits))
+    first = settled(first.select(*pair("line_id", "middle.line_id")).distinct())
+    links = verified(first, lines, edits)
+
+    placed = parted(met, "line_id", components(links), "part")
+    mixed = placed.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least != most").select("key")
+    placed = settled(placed.join(mixed, "key"))
+    x, y = placed.filter("own").alias("x"), placed.alias("y")
+    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & (apart("x.profile", "y.profile") <= 4 * edits))
+    rest = settled(rest.select(*pair("x.line_id", "y.line_id")).distinct().join(first, ["a", "b"], "left_anti"))
+    return links.union(verified(rest, lines, edits))
 
 
 def line_classes(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS) -> DataFrame:
     """Every line of ``documents`` (doc_id, text) that has a copy or a near line, the earliest ones included.
 
-    Returns the columns of :func:`repeated_lines`, where an earliest line names
-    its own place, and ``class_id``, the same for all lines that a chain of near
-    lines connects, and ``n_links``, the number of different lines within
-    ``edits`` edits.
+    Lines up to ``edits`` edits apart are near, and all that a chain of near
+    lines connects form one class; lines under ``least`` characters are only
+    classed with equal ones.  Returns ``doc_id``, ``line_no``, ``line_id``,
+    ``class_id``, ``class_lines``, the number of different lines in the class, and
+    the place of its earliest line (``first_doc_id``, ``first_line_no``), by
+    document id and place.  Blank lines, and null and empty texts, have no class.
+    Rows that repeat a document are one document.
     """
-    found, links = _linked(documents, edits, least)
-    counts = links.groupBy("line_id").agg(F.count("*").alias("n_links"))
-    classes = components(links.select(F.col("line_id").alias("a"), F.col("other_id").alias("b")))
-    classes = counts.join(classes.select(F.col("node").alias("line_id"), "component"), "line_id")
-    joined = found.join(classes, "line_id", "left").filter("copies > 1 OR n_links > 0")
-    return joined.select(
+    lines = document_lines(documents)
+    classes = components(near_lines(lines.filter(F.char_length("line") >= least), edits).select("a", "b"))
+    places = settled(lines.select("line_id", "doc_id", "line_no").distinct())
+    copies = places.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
+    copies = settled(parted(copies, "line_id", classes, "class_id"))
+    whole = copies.groupBy("class_id").agg(F.min("first").alias("first"), F.count("*").alias("class_lines"), F.sum("copies").alias("copies"))
+    known = copies.select("line_id", "class_id").join(whole.filter("copies > 1"), "class_id")
+    return places.join(known, "line_id").select(
         "doc_id",
         "line_no",
         "line_id",
-        "first_doc_id",
-        "first_line_no",
-        "edits",
-        F.coalesce("component", "line_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "class_id",
+        "class_lines",
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.line_no").alias("first_line_no"),
     )
 
 
 def repeated_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS) -> DataFrame:
-    """Lines of ``documents`` (doc_id, text) that an earlier line repeats, up to ``edits`` edits.
-
-    Lines are ordered by document id and place.  Of equal lines the first
-    stays; it goes too if a different line within the distance comes earlier.
-    Returns ``doc_id``, ``line_no``, ``line_id``, the place of the earliest such
-    line (``first_doc_id``, ``first_line_no``) and the ``edits`` between them.
-    Lines under ``least`` characters repeat only equal ones; blank lines, and
-    null and empty texts, never count as repeated.  Rows that repeat a document
-    are one document.
-    """
-    return _linked(documents, edits, least)[0].filter("repeats").drop("copies", "repeats")
+    """The lines of :func:`line_classes` but for the earliest of each class, which the others repeat."""
+    return line_classes(documents, edits, least).filter(~(F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("line_no") == F.col("first_line_no"))))
 
 
 def without_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcbundle.llm.arrow import BASE, MIX, mix, runs, slices, words
-from cdcbundle.llm.components import components
+from cdcbundle.llm.components import components, parted
 from cdcbundle.llm.edits import common_length
 from cdcbundle.llm.tables import settled, sieved, table
 
@@ -40,6 +40,22 @@ BLOCK = 1000
 SALTS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * MIX)
 
 
+def telling_words(column: pa.Array) -> list[np.ndarray]:
+    """Hashes of each text's words in order, without those that end a five-word run seen before in the text.
+
+    A phrase repeated many times so counts once, and does not make texts alike that share nothing else.
+    """
+    hashes, bounds = words(column)
+    found = []
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        own = hashes[start:end]
+        fresh = np.zeros(len(own), bool)
+        fresh[: SHINGLE - 1] = True
+        fresh[np.unique(runs(own, SHINGLE), return_index=True)[1] + SHINGLE - 1] = True
+        found.append(own[fresh])
+    return found
+
+
 def shingles_of(hashes: np.ndarray) -> np.ndarray:
     """Hashes of a text's five-word shingles in order; a repeated one differs by its occurrence."""
     shingles = runs(hashes, SHINGLE)
@@ -69,12 +85,12 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(sketches)
 
 
-def shingle_profile(shingles: np.ndarray) -> np.ndarray:
-    """For each of 1,024 groups of shingles, as bits of 16 integers, whether a text has an odd number of them.
+def word_profile(hashes: np.ndarray) -> np.ndarray:
+    """For each of 1,024 groups of words, as bits of 16 integers, whether a text has an odd number of them.
 
-    Profiles differ in no more bits than texts have shingles without a counterpart.
+    Profiles differ in no more bits than texts have words without a counterpart.
     """
-    groups = (shingles >> np.uint64(54)).astype(np.int64)
+    groups = (hashes >> np.uint64(54)).astype(np.int64)
     return np.packbits(np.bincount(groups, minlength=PROFILE_WORDS * 64) & 1 > 0).view(np.int64)
 
 
@@ -84,9 +100,8 @@ def sketched(documents: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                hashes, bounds = words(part.column("text"))
-                found = [shingles_of(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-                sketches = [order_sketches(f) for f in found]
+                found = telling_words(part.column("text"))
+                sketches = [order_sketches(shingles_of(f)) for f in found]
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sketches])]).astype(np.int32)
                 flat = np.concatenate([*sketches, np.empty(0, np.uint64)]).view(np.int64)
                 yield pa.RecordBatch.from_pydict(
@@ -94,7 +109,7 @@ def sketched(documents: DataFrame) -> DataFrame:
                         "doc_id": part.column("doc_id"),
                         "digest": part.column("digest"),
                         "size": pa.array([len(f) for f in found], pa.int32()),
-                        "profile": pa.array([shingle_profile(f) for f in found], pa.list_(pa.int64())),
+                        "profile": pa.array([word_profile(f) for f in found], pa.list_(pa.int64())),
                         "sketches": pa.ListArray.from_arrays(ends, flat),
                     }
                 )
@@ -106,11 +121,8 @@ def sketched(documents: DataFrame) -> DataFrame:
 
 
 def alike(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two texts' shingles are near duplicates: at least 0.8 of all of them in common, in the same order."""
+    """Whether two texts, given as hashes of their words, have at least 0.8 of all their words in common, in the same order."""
     total = len(a) + len(b)
-    shared = len(np.intersect1d(a, b))
-    if shared < SIMILAR * (total - shared):  # in any order
-        return False
     common = common_length(a.tolist(), b.tolist(), total // 9 + 1)  # a ninth at most has no counterpart
     return common >= SIMILAR * (total - common)
 
@@ -122,20 +134,19 @@ def near_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                hashes, bounds = words(part.column("text"))
-                found = [(shingles_of(hashes[a:b]) >> np.uint64(32)).astype(np.uint32).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "shingles": pa.array(found, pa.binary())})
+                found = [(f >> np.uint64(32)).astype(np.uint32).tobytes() for f in telling_words(part.column("text"))]
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "words": pa.array(found, pa.binary())})
 
     hashed = F.xxhash64("doc_id").alias("id_hash")
     texts = sieved(documents.select("doc_id", "text", hashed), "id_hash", needed.select(hashed)).join(needed, "doc_id", "left_semi")
-    texts = settled(texts.mapInArrow(cut, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, shingles binary"))
+    texts = settled(texts.mapInArrow(cut, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, words binary"))
 
     @F.pandas_udf("boolean")
     def near(first: pd.Series, second: pd.Series) -> pd.Series:
         return pd.Series([alike(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) for a, b in zip(first, second)], dtype=bool)
 
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("words").alias("x")), "a")
+    both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("words").alias("y")), "b")
     return settled(both.filter(near("x", "y")).select("a", "b"))
 
 
@@ -172,11 +183,6 @@ def closest(pairs: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
 
 
-def parted(rows: DataFrame, column: str, groups: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the component of the text in ``column`` as ``name``; a text without links is its own."""
-    return rows.join(groups.select(F.col("node").alias(column), F.col("component").alias(name)), column, "left").withColumn(name, F.coalesce(name, column))
-
-
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """The group of every document in ``documents`` (doc_id, text).
 

@@ -64,14 +64,14 @@ def test_near_duplicates_match_brute_force(spark):
 def test_near_copies_are_found_among_many_texts_of_one_template(spark):
     template, rows = prose(300, 500), []
     for n in range(400):
-        places = random.Random(n).sample(range(300), 10)
-        for copy, own in enumerate((places[:5], places)):
+        places = random.Random(n).sample(range(300), 31)
+        for copy, own in enumerate((places[:24], places)):
             words = template.split()
             for at in own:
                 words[at] = f"own{n}x{at}"
             rows.append((2 * n + copy, " ".join(words)))
-    shingles = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for _, t in rows for w in [t.split()]]
-    near = [(a, b) for b in range(len(rows)) for a in range(b) if 9 * len(shingles[a] & shingles[b]) >= 4 * (len(shingles[a]) + len(shingles[b]))]
+    words = np.array([t.split() for _, t in rows])
+    near = [(a, b) for b in range(len(rows)) for a in np.flatnonzero(9 * (words[:b] == words[b]).sum(1) >= 4 * 600)]
     group = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(texts(spark, rows)).collect()}
     assert len(near) >= 300 and [(a, b) for a, b in near if group[a] != group[b]] == []
     assert len(set(group.values())) > 100
@@ -119,7 +119,11 @@ def test_repeated_lines_match_brute_force(spark):
         rows.append((doc, "\n".join([*map("".join, text), "", f"short {doc % 50}"])))
     all_lines = [(d, n, x) for d, t in rows for n, x in enumerate(t.split("\n")) if x.strip()]
     near = lambda x, y: x == y or min(len(x), len(y)) >= 24 and edit_distance(x, y, 2) is not None
-    expected = {(d, n) for i, (d, n, x) in enumerate(all_lines) if any(near(x, y) for _, _, y in all_lines[:i])}
+    firsts = list(range(len(all_lines)))  # the earliest line that a chain of near lines leads to
+    for i, (_, _, x) in enumerate(all_lines):
+        joined = {firsts[j] for j, (_, _, y) in enumerate(all_lines[:i]) if near(x, y)}
+        firsts = [min(joined | {i}) if f in joined | {i} else f for f in firsts]
+    expected = {(d, n) for i, (d, n, _) in enumerate(all_lines) if firsts[i] < i}
     table = texts(spark, [*rows, (90, None), (91, ""), (None, "a line of a text without id")])
     found = lines.repeated_lines(table)
     assert {(r["doc_id"], r["line_no"]) for r in found.collect()} == expected and expected
@@ -128,13 +132,13 @@ def test_repeated_lines_match_brute_force(spark):
     assert rest[90] is None and rest[91] == "" and len(rest) == len(rows) + 3
 
 
-def test_lines_keep_all_their_links(spark):
+def test_lines_of_a_chain_form_one_class(spark):
     first = "a line that stands in many texts"
     rows = texts(spark, [(1, "xy" + first), (2, first + "zw"), (3, first), (4, first), (5, "some other line without any copy")])
     found = {r["doc_id"]: r for r in lines.line_classes(rows).collect()}
-    assert {d: r["n_links"] for d, r in found.items()} == {1: 1, 2: 1, 3: 2, 4: 2}
+    assert {d: r["class_lines"] for d, r in found.items()} == {1: 3, 2: 3, 3: 3, 4: 3}
     assert len({r["class_id"] for r in found.values()}) == 1
-    assert {d: r["first_doc_id"] for d, r in found.items()} == {1: 1, 2: 2, 3: 1, 4: 1}
+    assert {r["first_doc_id"] for r in found.values()} == {1}
 
 
 def test_toxicity_generalises_to_held_out_texts(spark):
