@@ -12,6 +12,18 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
+# Epoch milliseconds whose microseconds, and windows around them, a timestamp can hold.
+MOST_MILLIS = 9_223_372_000_000_000
+
+
+def held_millis(ms: Column) -> Column:
+    """``ms`` if a timestamp can hold that many epoch milliseconds, else null: senders put any number there."""
+    return F.when(ms.between(-MOST_MILLIS, MOST_MILLIS), ms)
+
+
+def millis_time(ms: Column) -> Column:
+    """The timestamp of epoch milliseconds, null where none can hold them."""
+    return F.timestamp_millis(held_millis(ms))
 
 
 def floor_to(ts: Column, micros: int) -> Column:

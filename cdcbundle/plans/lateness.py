@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcbundle.functions.time import held_millis
 from cdcbundle.operators.ordered import running_max_before
 from cdcbundle.operators.positions import POSITION
 from cdcbundle.plans.feed import change_records, messages
@@ -33,13 +34,14 @@ def _window_start_ms(ms: Column, size_ms: int) -> Column:
 def event_time_watermarks(records: DataFrame, delay_ms: int = EVENT_DELAY_MS, size_ms: int = WINDOW_MS) -> DataFrame:
     """Accepted messages with their event time, window end and watermark.
 
-    Event time is the envelope's ``ts_ms``, or the arrival time without one.
+    Event time is the envelope's ``ts_ms``, or the arrival time without one
+    that a timestamp can hold.
     Arrival order is (arrival, partition, offset); the watermark before a
     message is the largest event time of the messages before it, minus
     ``delay_ms``.  ``late`` is true when the message's window has ended by then.
     """
     rows = messages(records, "arrival", "record_key", F.col("message.ts_ms").alias("ts_ms")).withColumn(
-        "event_ms", F.coalesce(F.col("ts_ms"), F.unix_millis("arrival"))
+        "event_ms", F.coalesce(held_millis(F.col("ts_ms")), F.unix_millis("arrival"))
     )
     block = F.floor(F.unix_millis("arrival") / ARRIVAL_BLOCK_MS)
     marked = running_max_before(checkpointed(rows), [], block, ["arrival", "partition", "offset"], "event_ms", "_max_before")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdcbundle.functions.time import local_day, utc_day, utc_hour
+from cdcbundle.functions.time import local_day, millis_time, utc_day, utc_hour
 from cdcbundle.functions.values import kind_name, kind_of
 from cdcbundle.operators.decode import ACCEPTED, DEFAULT_KEY, image_key
 from cdcbundle.plans.feed import (
@@ -120,7 +120,7 @@ def capture_lag_hourly_of(records: DataFrame) -> DataFrame:
     """Per UTC hour of commit: messages and the average and largest capture and delivery lags."""
     return (
         _lagged(records)
-        .groupBy(utc_hour(F.timestamp_millis("commit_ms")).alias("hour"))
+        .groupBy(utc_hour(millis_time(F.col("commit_ms"))).alias("hour"))
         .agg(
             F.count("*").alias("messages"),
             F.avg("capture_lag_ms").alias("avg_capture_lag_ms"),
@@ -287,8 +287,8 @@ def record_lifecycle_of(records: DataFrame) -> DataFrame:
         ops("d").alias("deletes"),
         ops("r").alias("reads"),
         F.countDistinct("field").alias("fields"),
-        F.timestamp_millis(F.min("commit_ms")).alias("first_commit"),
-        F.timestamp_millis(F.max("commit_ms")).alias("last_commit"),
+        millis_time(F.min("commit_ms")).alias("first_commit"),
+        millis_time(F.max("commit_ms")).alias("last_commit"),
     )
 
 
@@ -305,7 +305,7 @@ def _updates(records: DataFrame) -> DataFrame:
         F.col("message.after.updated_by").alias("changed_by"),
         F.col("message.before").isNotNull().alias("has_before"),
         F.col("message.after").isNotNull().alias("has_after"),
-        F.timestamp_millis(F.coalesce(commit_ms(), F.col("message.ts_ms"))).alias("changed_at"),
+        millis_time(F.coalesce(commit_ms(), F.col("message.ts_ms"))).alias("changed_at"),
     ).filter((F.col("op") == "u") & F.col("has_before") & F.col("has_after"))
 
 

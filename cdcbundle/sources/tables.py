@@ -7,9 +7,12 @@ prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cdcbundle.operators.positions import first_deliveries
 from cdcbundle.schemas import (
     CONSUMER_OFFSETS_SCHEMA,
     DUMP_SCHEMA,
@@ -41,16 +44,26 @@ def stream_change_dump(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(_stream_glob(spark, path))
 
 
-def topic_options(servers: str, topic: str, group: str, starting: str | dict[int, int] = "earliest", per_trigger: int | None = None) -> dict[str, str]:
+Start = str | datetime | dict[int, int]
+
+
+def topic_options(servers: str, topic: str, group: str, start: Start = "latest", per_trigger: int | None = None) -> dict[str, str]:
     """Options of Spark's Kafka source for ``topic``.
 
-    ``starting`` is ``earliest``, ``latest`` or the first offset per partition;
-    it counts only without a checkpoint.  ``per_trigger`` bounds the records of
-    a micro-batch.  Offsets that the broker no longer has fail the job.
+    ``start`` is ``latest``, ``earliest``, a time or the first offset per
+    partition; it counts only without a checkpoint.  From a time on, a partition
+    begins with its first record appended then or later, and one without any with
+    what comes next.  ``per_trigger`` bounds the records of a micro-batch.
+    Offsets that the broker no longer has fail the job.
     """
-    if isinstance(starting, dict):
-        starting = json.dumps({topic: {str(partition): offset for partition, offset in starting.items()}})
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "kafka.group.id": group, "startingOffsets": starting, "failOnDataLoss": "true"}
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "kafka.group.id": group, "failOnDataLoss": "true"}
+    if isinstance(start, datetime):
+        millis = -(-int(start.timestamp() * 1_000_000) // 1000)
+        options |= {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
+    elif isinstance(start, dict):
+        options["startingOffsets"] = json.dumps({topic: {str(partition): offset for partition, offset in start.items()}})
+    else:
+        options["startingOffsets"] = start
     return options | ({"maxOffsetsPerTrigger": str(per_trigger)} if per_trigger else {})
 
 
@@ -60,6 +73,35 @@ def stream_change_topic(spark: SparkSession, options: dict[str, str]) -> DataFra
     return records.select(*DUMP_SCHEMA.names)
 
 
+def start_offsets(dump: DataFrame, topic: str, start: Start) -> dict[int, int]:
+    """The offset from which each partition of ``topic`` in a ``dump`` is read, as a broker would answer for ``start``.
+
+    One entry per partition.  Keep the answer for restarts: ``latest`` means the
+    end of the topic when the subscription began.
+    """
+    if isinstance(start, dict):
+        return start
+    rows, after = dump.filter(F.col("topic") == topic), F.max("offset") + 1
+    first = {"latest": after, "earliest": F.min("offset")}.get(start) if isinstance(start, str) else None
+    if first is None:
+        first = F.coalesce(F.min(F.when(F.col("timestamp") >= F.lit(start), F.col("offset"))), after)
+    return {row["partition"]: row["first"] for row in rows.groupBy("partition").agg(first.alias("first")).collect()}
+
+
+def read_changes(spark: SparkSession, servers: str, topic: str, group: str, start: Start = "latest", dump: str | None = None) -> DataFrame:
+    """Subscribe to ``topic`` as a stream from ``start`` on; every position comes once.
+
+    With ``dump``, the files in that folder stand in for the live topic and
+    are read by the same arguments.
+    """
+    if not dump:
+        return first_deliveries(stream_change_topic(spark, topic_options(servers, topic, group, start)))
+    offsets = start_offsets(read_change_dump(spark, dump), topic, start)
+    starts = spark.createDataFrame([*offsets.items()], "partition int, _first long")
+    records = stream_change_dump(spark, dump).filter(F.col("topic") == topic).join(F.broadcast(starts), "partition", "left")  # one row per partition
+    return first_deliveries(records.filter("_first IS NULL OR offset >= _first").select(*DUMP_SCHEMA.names))
+
+
 def _stream_glob(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
