@@ -102,6 +102,12 @@ def read_changes(spark: SparkSession, servers: str, topic: str, group: str, star
     return first_deliveries(records.filter("_first IS NULL OR offset >= _first").select(*DUMP_SCHEMA.names))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever storage."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def _stream_glob(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -33,9 +33,9 @@ def start_upserts(records: DataFrame, path: str, checkpoint: str, interval: str
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 
-def current_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that exist now, in their newest version."""
-    return newest_changes(spark.read.parquet(path)).filter(F.col("op") != DELETE_OP).select("id", *[f"after.{c}" for c in STATE_COLUMNS if c != "id"])
+def current_rows(spark: SparkSession, *paths: str) -> DataFrame:
+    """The rows that exist now, in their newest version, of a table in one or several folders."""
+    return newest_changes(spark.read.parquet(*paths)).filter(F.col("op") != DELETE_OP).select("id", *[f"after.{c}" for c in STATE_COLUMNS if c != "id"])
 
 
 def compact(spark: SparkSession, path: str, target: str) -> None:

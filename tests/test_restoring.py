@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdcbundle.operators.positions import with_offsets, within
-from cdcbundle.plans import lateness, landing, monitoring, published, state
+from cdcbundle.plans import daily, lateness, landing, monitoring, published, state
 from cdcbundle.plans.bundles import backfill_bundles, encoded_bundles
 from cdcbundle.schemas import DUMP_SCHEMA, ENTITY_FIELDS_SCHEMA, FIELD_VALUES_SCHEMA
 from cdcbundle.sources.tables import read_changes, topic_options
@@ -178,3 +178,44 @@ def test_subscribing_from_a_start(spark, tmp_path, start, expected):
 def test_topic_options_for_a_time():
     options = topic_options("broker:9092", "changes", "readers", START)
     assert options["startingTimestamp"] == str(int(START.timestamp() * 1000)) and "startingOffsets" not in options
+
+
+def test_chains_and_cycles_of_moves(spark):
+    draw = np.random.default_rng(3)
+    moves = {f"c{n}": f"c{n + 1}" for n in range(1000)} | {f"k{n}": f"k{draw.integers(0, 60)}" for n in range(50)} | {"a": "b", "b": "a"}
+    moves = {a: b for a, b in moves.items() if a != b}
+    expected = {}
+    for key in moves:
+        path = [key]
+        while path[-1] in moves and moves[path[-1]] not in path:
+            path.append(moves[path[-1]])
+        expected[key] = (path[-1], len(path) - 1, path[-1] in moves)
+    edges = spark.createDataFrame([*moves.items()], "old_key string, new_key string")
+    assert {r["old_key"]: tuple(r)[1:] for r in state.ends_of_chains(edges).collect()} == expected
+    assert state.ends_of_chains(edges.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("broken_at", [None, "land_changes", "write_table", "_log_run"])
+def test_daily_loads_count_as_a_whole(spark, tmp_path, monkeypatch, broken_at):
+    day = 43_200  # messages are appended two seconds apart
+    start = export(spark, *({"id": n, "organization_id": 7, "entity_field_id": 3, "record_id": 1, "value": "first"} for n in (1, 2)))
+    messages = [change(1, after=image(1)), change(9, "d", before=image(2)), change(3, "c", after=image(3)), {"odd": 1}, change(2, after=image(2)), change(8, "d", before=image(3))]
+    records = feed(spark, *messages, offsets=[0, 1, 2, 3, day, day + 1])
+    records, folder = records.union(records), str(tmp_path / "loads")
+    if broken_at:
+        daily.begin_loads(start, folder)
+        whole = getattr(daily, broken_at)
+
+        def stopped(*args):
+            if broken_at != "_log_run":
+                whole(*args)
+            raise RuntimeError("stopped")
+
+        monkeypatch.setattr(daily, broken_at, stopped)
+        with pytest.raises(RuntimeError):
+            daily.load_all_days(start, records, folder)
+        monkeypatch.setattr(daily, broken_at, whole)
+    for _ in range(2):
+        found = sorted(tuple(r)[1:] for r in daily.load_all_days(start, records, folder).collect())
+        assert found == [(2, 0, 0, 2, 0, 0, 1, 1), (4, 0, 1, 3, 1, 1, 1, 2)]
+    assert [(r["id"], r["value"]) for r in daily.loaded_state(spark, folder).collect()] == [(1, "v")]
