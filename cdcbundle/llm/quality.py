@@ -27,7 +27,8 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
-LADDER = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4)
+# Down to rejecting every document with a fault: the binomial bound, not the end of the ladder, must stop the descent.
+LADDER = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.08, 0.06, 0.04, 0.02, 0.01, 0.0)
 
 
 def text_counts(text: str) -> tuple[int, ...]:

@@ -9,7 +9,7 @@ matched through an inverted index from a rule's rarest token to the rule.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -76,40 +76,51 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda x: F.length(x) > 2))
 
 
-def mine_rules(
-    labelled: DataFrame, support: float = 0.002, confidence: float = 0.9, most_tokens: int = 12
-) -> list[tuple[frozenset[str], str, float]]:
+Rule = tuple[frozenset[str], str, float]
+
+
+def telling_rules(found: Iterable[Rule]) -> list[Rule]:
+    """The rules of which no part of their tokens gives the same label as confidently, shortest first."""
+    kept: list[Rule] = []
+    by_first: dict[str, list[Rule]] = defaultdict(list)
+    for tokens, label, confidence in sorted(found, key=lambda rule: (len(rule[0]), sorted(rule[0]), rule[1])):
+        if not any(t < tokens and v == label and c >= confidence for token in tokens for t, v, c in by_first.get(token, ())):
+            kept.append((tokens, label, confidence))
+            by_first[min(tokens)].append(kept[-1])
+    return kept
+
+
+def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.9) -> list[Rule]:
     """Association rules (tokens, label, confidence) of ``labelled``, with columns ``tokens`` and ``label``.
 
     Only tokens of at least ``support`` of the baskets can be part of a rule,
     so at most ``average basket size / support`` tokens matter, whatever the
-    number of URLs.  A basket keeps its ``most_tokens`` commonest tokens, since
-    the combinations double with every token; matching uses all tokens.  A rule
-    is dropped if a part of its tokens gives the same label as confidently.
+    number of URLs, and all of them are mined.  Two facts keep the combinations
+    few: tokens that always occur together are one item, and a token that always
+    goes with one label is a rule that no longer one can better.  A rule is
+    dropped if a part of its tokens gives the same label as confidently.
     """
     baskets = labelled.filter(F.size("tokens") > 0).select("tokens", "label")
     total = baskets.count()
     if not total:
         return []
-    counts = baskets.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    common = {row["token"]: row["count"] for row in counts.filter(F.col("count") >= support * total).collect()}
-    ranked = sorted(common, key=lambda token: (-common[token], token))
-    if not ranked:
-        return []
-    kept = F.slice(F.filter(F.array(*map(F.lit, ranked)), lambda x: F.array_contains(F.col("tokens"), x)), 1, most_tokens)
-    items = baskets.select(F.array_append(kept, F.concat(F.lit(LABEL), "label")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
-    found = model.associationRules.filter(F.element_at("consequent", 1).startswith(LABEL))
-    found = found.filter(~F.exists("antecedent", lambda x: x.startswith(LABEL))).collect()
-    rules: list[tuple[frozenset[str], str, float]] = []
-    for row in sorted(found, key=lambda r: (len(r["antecedent"]), sorted(r["antecedent"]))):
-        tokens, label = frozenset(row["antecedent"]), row["consequent"][0].removeprefix(LABEL)
-        if not any(t < tokens and v == label and c >= row["confidence"] for t, v, c in rules):
-            rules.append((tokens, label, row["confidence"]))
-    return rules
-
-
-def matched_label(rules: Sequence[tuple[frozenset[str], str, float]], default: str):
+    mark = F.xxhash64("tokens", "label").cast("decimal(38,0)")  # equal sums of marks: the same baskets
+    tokens = baskets.select(F.explode("tokens").alias("token"), "label", mark.alias("mark")).groupBy("token")
+    counts = tokens.agg(F.count("*").alias("n"), F.sum("mark").alias("marks"), F.min("label").alias("least"), F.max("label").alias("most"))
+    common = counts.filter(F.col("n") >= support * total).orderBy("token").collect()
+    rules: list[Rule] = [(frozenset([row["token"]]), row["least"], 1.0) for row in common if row["least"] == row["most"]]
+    items = list({(row["n"], row["marks"]): row["token"] for row in reversed(common) if row["least"] != row["most"]}.values())
+    if items:
+        kept = F.filter(F.array(*map(F.lit, items)), lambda x: F.array_contains(F.col("tokens"), x))
+        mined = baskets.select(F.array_append(kept, F.concat(F.lit(LABEL), "label")).alias("items"))
+        model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(mined)
+        found = model.associationRules.filter(F.element_at("consequent", 1).startswith(LABEL))
+        for row in found.filter(~F.exists("antecedent", lambda x: x.startswith(LABEL))).collect():
+            rules.append((frozenset(row["antecedent"]), row["consequent"][0].removeprefix(LABEL), row["confidence"]))
+    return telling_rules(rules)
+
+
+def matched_label(rules: Sequence[Rule], default: str):
     """A function of a token column: the label of the most confident rule whose tokens all occur, else ``default``.
 
     Ties go to the rule with more tokens, then to the first label by name.

@@ -217,3 +217,17 @@ def test_urls_follow_listed_rules_then_mined_ones(spark):
     assert found[odd[0]]["verdict"] == "block" and found[None]["verdict"] == "allow" and found[None]["host"] == ""
     assert found[odd[3]]["host"] == "x.example.org" and found[rows[1]]["rule"] == "example.org/es/"
     assert re.match("org/", found[rows[0]]["rule"])
+
+
+def test_rules_reach_the_rarest_of_thirty_tokens(spark):
+    draw = random.Random(8)
+    always = [f"p:always{n}" for n in range(25)]
+    rows = []
+    for n in range(2000):
+        often = [f"p:often{k}" for k in range(4) if draw.random() < 0.7]
+        rare = n % 100 == 0
+        pair = ["p:left"] * (n % 20 < 2) + ["p:right"] * (n % 20 in (1, 2))
+        rows.append(([*always, *often, *pair, *(["p:rare"] * rare)], "block" if rare or len(pair) == 2 else "allow"))
+    mined = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, label string"), 0.005, 0.95)
+    assert (frozenset(["p:rare"]), "block", 1.0) in mined
+    assert (frozenset(["p:left", "p:right"]), "block", 1.0) in mined
