@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ NO_SIGNS = str.maketrans("", "", SIGNS)
 NEIGHBOUR = re.compile(r"\w+|[^\w\s]")
 # 1 for characters of a token, 2 for digits; the last entry stands for all beyond ASCII
 TOKEN_KINDS = np.array([2 if chr(c).isdigit() else int(chr(c).isalpha() or chr(c) in "+/_-") for c in range(128)] + [0], np.int8)
+SWITCH = re.compile(r"(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]")
+GIVEN = np.array([ord(sign) for sign in "=:\"'"])  # what stands before a value
 LONGEST_RUN = 20
 COLUMNS = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
@@ -53,7 +55,8 @@ def notable_tokens(column: pa.Array) -> list[list[tuple[int, int]]]:
     """For each text, bounds of the tokens that could be secrets.
 
     A token is a run of ASCII letters, digits and ``+/_-``.  It is notable if it
-    has at least 6 characters and a digit among them, or at least 16 characters.
+    has at least 16 characters, or at least 6 and a digit among them or a quote
+    or an assignment sign before them.
     """
     points, bounds = characters(column)
     kinds = TOKEN_KINDS[np.minimum(points, 128)]
@@ -65,7 +68,10 @@ def notable_tokens(column: pa.Array) -> list[list[tuple[int, int]]]:
     starts, ends = edges[::2], edges[1::2]
     digits = np.concatenate([[0], np.cumsum(kinds == 2)])
     size = ends - starts
-    chosen = (size >= 16) | (size >= 6) & (digits[ends] > digits[starts])
+    row_starts = bounds[np.searchsorted(bounds, starts, side="right") - 1]
+    near, far = (np.where(starts - k >= row_starts, points[np.maximum(starts - k, 0)], 0) for k in (1, 2))
+    given = np.isin(near, GIVEN) | (near == 32) & np.isin(far, GIVEN[:2])
+    chosen = (size >= 16) | (size >= 6) & ((digits[ends] > digits[starts]) | given)
     starts, ends = starts[chosen], ends[chosen]
     found: list[list[tuple[int, int]]] = [[] for _ in range(len(column))]
     rows = np.searchsorted(bounds, starts, side="right") - 1
@@ -88,10 +94,11 @@ def token_features(text: str, start: int, end: int, file: str) -> list[str]:
     case = "none" if not letters else "lower" if token.islower() else "upper" if token.isupper() else "name" if letters.istitle() else "mixed"
     length, share = min(len(token) // 4, 10), 4 * digits // len(token)
     hexadecimal = not set(token) - set("0123456789abcdef")
+    switches = min(len(SWITCH.findall(token)), 4)  # random strings go back and forth between letters and digits
     before = NEIGHBOUR.findall(text[max(0, start - 40) : start].lower())[-3:]
     after = NEIGHBOUR.findall(text[end : end + 20].lower())[:1]
     near = [f"{at} before {word}" for at, word in enumerate(reversed(before), 1)] + [f"after {word}" for word in after]
-    shape = [f"length {length}", f"digits {share}", f"case {case}", f"hex {hexadecimal}", f"shape {length} {share} {case} {hexadecimal}"]
+    shape = [f"length {length}", f"digits {share}", f"case {case}", f"hex {hexadecimal}", f"switches {switches}", f"shape {length} {share} {case} {hexadecimal}"]
     return ["any", file, *shape, *near]
 
 
@@ -120,11 +127,18 @@ def learned_spans(text: str, tokens: list[tuple[int, int]], model: TagField, tak
     return [s for s in found if not any(s[0] < t[2] and t[0] < s[2] for t in taken)]
 
 
-def training_runs(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[list[list[str]], list[int]]]:
-    """Features and tags of each run of notable tokens; what the patterns find are the secrets."""
+def training_runs(text: str, tokens: list[tuple[int, int]], hidden: Collection[str] = ()) -> Iterator[tuple[list[list[str]], list[int]]]:
+    """Features and tags of each run of notable tokens; what the patterns find are the secrets.
+
+    Runs that hold a secret of a ``hidden`` kind are left out.
+    """
     file = file_feature(text) if tokens else ""
-    values = [(value, end) for _, _, end, value in pattern_spans(text)] if tokens else []
+    spans = pattern_spans(text) if tokens else []
+    values = [(value, end) for _, _, end, value in spans]
+    unknown = [(value, end) for _, kind, end, value in spans if KINDS[kind] in hidden]
     for run in token_runs(tokens):
+        if any(v[0] < run[-1][1] and run[0][0] < v[1] for v in unknown):
+            continue
         for part in (run[at : at + LONGEST_RUN] for at in range(0, len(run), LONGEST_RUN)):
             tags: list[int] = []
             last = None
@@ -135,11 +149,12 @@ def training_runs(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[li
             yield [token_features(text, *token, file) for token in part], tags
 
 
-def learn_field(documents: DataFrame, texts: int = 20_000, runs: int = 4_000) -> TagField | None:
+def learn_field(documents: DataFrame, texts: int = 20_000, runs: int = 4_000, hidden: Collection[str] = ()) -> TagField | None:
     """Train a field on about ``texts`` texts, taken by hash, and at most ``runs`` runs of their notable tokens.
 
     Half of the runs may hold a secret and half none; copies of a text count once.  Without a pattern hit in
-    the sample there is nothing to learn from, and the result is None.
+    the sample there is nothing to learn from, and the result is None.  To measure what the field finds by itself,
+    train it with some kinds of secrets ``hidden`` and look for them.
     """
     share = min(1.0, texts / max(1, documents.count()))
     sample = documents.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
@@ -151,7 +166,7 @@ def learn_field(documents: DataFrame, texts: int = 20_000, runs: int = 4_000) ->
                 rows = [
                     (*run, xxhash.xxh64_intdigest(text, number) >> 1)
                     for text, found in zip(texts_, tokens)
-                    for number, run in enumerate(training_runs(text or "", found))
+                    for number, run in enumerate(training_runs(text or "", found, hidden))
                 ]
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -175,8 +190,8 @@ def with_secrets(documents: DataFrame, model: TagField | None) -> DataFrame:
     ``spans`` lists all secrets as ``kind:start:end``, by start and kind;
     ``base_sha256`` is the digest of that list without the learned ones.
     """
-    fields = [f for f in documents.schema.fields if f.name != "text" and f.name not in COLUMNS]
     names = [part.split()[0] for part in COLUMNS.split(", ")]
+    fields = [f for f in documents.schema.fields if f.name != "text" and f.name not in names]
 
     def describe(text: str, tokens: list[tuple[int, int]]) -> tuple:
         base = pattern_spans(text)
