@@ -174,9 +174,12 @@ def _field_texts(levels: DataFrame, base) -> DataFrame:
 def _typed_fields(texts: DataFrame, base) -> DataFrame:
     """Typed values of every field, then one flag for any value of a wrong type.
 
-    Fields of one kind are coerced together: their texts form an array and one
+    Numbers and dates are coerced by kind: their texts form an array and one
     ``transform`` applies the coercion (:mod:`cdcbundle.functions.sqlexpr`),
     so each coercion appears once in the plan however many fields use it.
+    Strings are taken as they are.  No condition names an expression that the same
+    or the next projection gives a name to: Spark doubles the constraints it
+    infers for each such name, so planning would never end.
     """
     ints = [(p, f) for _, p in _IMAGES for f in _IMAGE_LEAVES if f in IMAGE_INT_FIELDS]
     dates = [(p, f) for _, p in _IMAGES for f in _IMAGE_LEAVES if f in IMAGE_DATE_FIELDS]
@@ -188,28 +191,27 @@ def _typed_fields(texts: DataFrame, base) -> DataFrame:
     def array_of(items):
         return "array(" + ", ".join(items) + ")"
 
-    int_texts = array_of(f"_{p}t.`{f}`" for p, f in ints)
     date_texts = array_of(f"_{p}t.`{f}`" for p, f in dates)
-    string_items = array_of(f"named_struct('t', {t}, 'v', {v})" for t, v, _ in strings)
+    containers = " OR ".join(f"coalesce({sql.container(t, v)}, false)" for t, v, _ in strings)
     typed = texts.selectExpr(
         *[f"`{c}`" for c in base],
         "_tombstone",
         "_malformed",
         "_unexpected",
-        "_shape_b OR _shape_a OR _shape_s AS _shape_bad",
+        f"coalesce(_shape_b OR _shape_a OR _shape_s, false) OR {containers} AS _shape_bad",
         *[f"_{p}m IS NOT NULL AS _has_{p}" for p in ("b", "a", "s")],
         *[f"_{p}m['value_json'] AS _{p}_value_json" for _, p in _IMAGES],
-        f"transform({int_texts}, t -> {sql.int32('t')}) AS _ints",
+        f"transform({array_of(f'_{p}t.`{f}`' for p, f in ints)}, t -> {sql.int32('t')}) AS _ints",
         f"{date_texts} AS _date_texts",
         f"transform({date_texts}, t -> {sql.audit_date('t')}) AS _dates",
-        f"transform({string_items}, x -> named_struct('bad', {sql.container('x.t', 'x.v')}, 't', x.t)) AS _strings",
+        f"{array_of(t for t, _, _ in strings)} AS _strings",
         f"{sql.int64('_et.ts_ms')} AS _e_ts_ms",
         "_et.ts_ms IS NOT NULL AS _ts_sent",
     )
     bad = (
         "_shape_bad OR exists(_ints, x -> x IS NULL) "
         "OR exists(arrays_zip(_date_texts, _dates), z -> z._date_texts IS NOT NULL AND z._dates IS NULL) "
-        "OR exists(_strings, x -> x.bad) OR (_ts_sent AND _e_ts_ms IS NULL)"
+        "OR (_ts_sent AND _e_ts_ms IS NULL)"
     )
     return typed.selectExpr(
         *[f"`{c}`" for c in base],
@@ -221,7 +223,7 @@ def _typed_fields(texts: DataFrame, base) -> DataFrame:
         *[f"_{p}_value_json" for _, p in _IMAGES],
         *[f"_ints[{i}] AS _{p}_{f}" for i, (p, f) in enumerate(ints)],
         *[f"_dates[{i}] AS _{p}_{f}" for i, (p, f) in enumerate(dates)],
-        *[f"CASE WHEN NOT _strings[{i}].bad THEN _strings[{i}].t END AS {name}" for i, (_, _, name) in enumerate(strings)],
+        *[f"_strings[{i}] AS {name}" for i, (_, _, name) in enumerate(strings)],
         "_e_ts_ms",
     )
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from cdcbundle.functions.time import utc_hour
 from cdcbundle.operators.bundle import WINDOW, bundle_messages, bundle_positions, output_records, window_aggregate
 from cdcbundle.operators.decode import ACCEPTED, DEFAULT_KEY, current_image
-from cdcbundle.plans.feed import change_records, classified_positions, classify, has_image, is_rejected, is_tombstone, messages
+from cdcbundle.operators.positions import POSITION, distinct_positions
+from cdcbundle.plans.feed import change_records, classify, has_image, is_rejected, is_tombstone, messages
+from cdcbundle.session import checkpointed
 from cdcbundle.sources.sinks import publish_records, write_table
 
 OUTPUT_TOPIC = "bundles"
@@ -143,14 +145,15 @@ def hourly_accounting(records: DataFrame, bundles: DataFrame | None = None) -> D
 
     ``bundles`` are the bundles to account for, with ``window_start`` and
     ``positions``; without them, those that the backfill makes of ``records``."""
-    rows = classified_positions(records, "record_key")
-    counts = rows.groupBy(utc_hour(F.col("arrival")).alias("hour")).agg(
+    # Decoded once: both sides are counted from these narrow rows.
+    decoded = checkpointed(classify(records).select(*POSITION, "arrival", "outcome", "record_key"))
+    counts = distinct_positions(decoded).groupBy(utc_hour(F.col("arrival")).alias("hour")).agg(
         F.count("*").alias("records"),
         F.count(F.when(is_tombstone(), 1)).alias("tombstones"),
         F.count(F.when(is_rejected(), 1)).alias("rejected"),
         F.count(F.when(F.col("outcome") == ACCEPTED, 1)).alias("accepted"),
     )
-    made = bundle_positions(accepted_rows(records)) if bundles is None else bundles
+    made = bundle_positions(decoded.filter(F.col("outcome") == ACCEPTED)) if bundles is None else bundles
     bundled = made.groupBy(utc_hour(F.col("window_start")).alias("hour")).agg(F.sum(F.size("positions")).alias("bundled"))
     joined = counts.join(bundled, "hour", "full_outer").select(
         "hour",

@@ -8,7 +8,7 @@ become one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcbundle.functions.time import MICROS_PER_HOUR
@@ -214,64 +214,88 @@ def stalled_consumers_of(offsets: DataFrame, records: DataFrame) -> DataFrame:
 def consumer_lag_hourly_of(offsets: DataFrame, records: DataFrame) -> DataFrame:
     """Each group's backlog at every whole UTC hour of the commit log.
 
-    The committed offset of each group, partition and hour is an as-of lookup
-    in the commit log; the hours come from the log's range.  A record is in a
-    group's backlog at hour h when it is in the topic by h and at or above the
-    offset committed by h.
+    A record is in a group's backlog at an hour when it is in the topic by then
+    and at or above the offset committed by then.  Committed offsets cut a topic
+    partition into numbered stretches.  As a group's commits move, stretches leave
+    its backlog, or come back after a rewind.  So each stretch waits for a few
+    spans of hours, its records count from the later of arrival and the span's
+    start, and running sums of these changes give every hour's backlog.  The work
+    grows with the commits and the result, not with hours times stretches.
     """
-    lo = offsets.select(F.ceil(F.min(F.unix_micros("committed_at")) / MICROS_PER_HOUR).cast("bigint")).scalar()
-    hi = offsets.select(F.floor(F.max(F.unix_micros("committed_at")) / MICROS_PER_HOUR).cast("bigint")).scalar()
-    commits = offsets.select(*_COMMIT, "committed_at", "committed_offset")
-    hours = (
-        commits.select(*_COMMIT)
+    stretches = (
+        offsets.filter(F.col("committed_offset").isNotNull())
+        .select("topic", "partition", F.col("committed_offset").alias("from_offset"))
         .distinct()
-        .select(*_COMMIT, F.explode(F.sequence(lo, hi)).alias("_h"))
-        .select(
-            *_COMMIT,
-            F.timestamp_micros(F.col("_h") * MICROS_PER_HOUR).alias("at"),
-            F.lit(None).cast("bigint").alias("committed_offset"),
-            F.lit(1).alias("_is_hour"),
-        )
+        .withColumn("stretch", F.row_number().over(Window.partitionBy("topic", "partition").orderBy("from_offset")))
+        .withColumn("_stretches", F.count("*").over(Window.partitionBy("topic", "partition")))
     )
-    # As of each hour: the latest commit at or before it.  Commits sort before
-    # an hour of the same instant, and among equal times the greatest offset last.
-    timeline = commits.select(*_COMMIT, F.col("committed_at").alias("at"), "committed_offset", F.lit(0).alias("_is_hour"))
-    w = Window.partitionBy(*_COMMIT).orderBy("at", "_is_hour", "committed_offset").rowsBetween(
-        Window.unboundedPreceding, 0
+    by_hour = Window.partitionBy(*_COMMIT).orderBy("hour")
+    hours = (
+        _committed_by_hour(offsets)
+        .join(stretches, ["topic", "partition", "from_offset"])
+        .withColumn("_before", F.lag("stretch").over(by_hour))
+        .withColumn("_before", F.coalesce("_before", F.col("_stretches") + 1))
     )
-    asof = (
-        timeline.unionByName(hours)
-        .withColumn("committed", F.last("committed_offset", ignorenulls=True).over(w))
-        .filter((F.col("_is_hour") == 1) & F.col("committed").isNotNull())
-        .select(*_COMMIT, F.col("at").alias("hour"), "committed")
+    moved = hours.filter(F.col("_before") != F.col("stretch")).select(
+        *_COMMIT,
+        "hour",
+        (F.col("stretch") < F.col("_before")).alias("_waits"),
+        F.explode(F.sequence(F.least("stretch", "_before"), F.greatest("stretch", "_before") - 1)).alias("stretch"),
     )
-    waiting = _records_between_commits(offsets, records)
-    cond = [
-        asof["topic"] == waiting["topic"],
-        asof["partition"] == waiting["partition"],
-        waiting["from_offset"] >= asof["committed"],
-        waiting["by_hour"] * MICROS_PER_HOUR <= F.unix_micros(asof["hour"]),
-    ]
-    backlog = (
-        asof.join(waiting, cond, "left")
-        .groupBy(asof["group_id"], asof["topic"], asof["partition"], asof["hour"])
-        .agg(F.coalesce(F.sum("records"), F.lit(0)).alias("backlog"))
+
+    def change(hour: str, records: Column) -> Column:
+        return F.struct(F.col(hour).alias("hour"), records.alias("change"))
+
+    until = F.lead("hour").over(Window.partitionBy(*_COMMIT, "stretch").orderBy("hour"))
+    spans = moved.withColumn("_until", until).filter("_waits").drop("_waits")
+    arrived = _records_between_commits(offsets, records).join(stretches, ["topic", "partition", "from_offset"])
+    changes = (
+        spans.join(arrived.select("topic", "partition", "stretch", "by_hour", "records"), ["topic", "partition", "stretch"])
+        .withColumn("_since", F.greatest("hour", "by_hour"))
+        .filter(F.col("_until").isNull() | (F.col("_since") < F.col("_until")))
+        .select(*_COMMIT, F.inline(F.array(change("_since", F.col("records")), change("_until", -F.col("records")))))
+        .groupBy(*_COMMIT, "hour")
+        .agg(F.sum("change").alias("change"))
     )
-    return backlog.groupBy("group_id", "hour").agg(
+    backlog = hours.join(changes, [*_COMMIT, "hour"], "left").withColumn("backlog", F.coalesce(F.sum("change").over(by_hour), F.lit(0)))
+    return backlog.groupBy("group_id", F.timestamp_micros(F.col("hour") * MICROS_PER_HOUR).alias("hour")).agg(
         F.count("*").cast("int").alias("partitions"), F.sum("backlog").alias("backlog")
     )
 
 
+def _committed_by_hour(offsets: DataFrame) -> DataFrame:
+    """The offset (``from_offset``) each group had committed by every whole hour of the log, counted from the epoch."""
+    lo, hi = offsets.select(
+        F.ceil(F.min(F.unix_micros("committed_at")) / MICROS_PER_HOUR).cast("bigint"),
+        F.floor(F.max(F.unix_micros("committed_at")) / MICROS_PER_HOUR).cast("bigint"),
+    ).first()
+    commits = offsets.select(*_COMMIT, F.unix_micros("committed_at").alias("at"), "committed_offset", F.lit(None).cast("bigint").alias("hour"))
+    whole = F.sequence(F.lit(lo), F.lit(hi)) if lo is not None and lo <= hi else F.array().cast("array<bigint>")
+    due = commits.select(*_COMMIT).distinct().select(*_COMMIT, F.explode(whole).alias("hour")).select(
+        *_COMMIT, (F.col("hour") * MICROS_PER_HOUR).alias("at"), F.lit(None).cast("bigint").alias("committed_offset"), "hour"
+    )
+    # Commits sort before an hour of the same instant, and among equal times the greatest offset last.
+    so_far = Window.partitionBy(*_COMMIT).orderBy("at", F.col("hour").isNotNull(), "committed_offset").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        commits.unionByName(due)
+        .withColumn("from_offset", F.last("committed_offset", ignorenulls=True).over(so_far))
+        .filter(F.col("hour").isNotNull() & F.col("from_offset").isNotNull())
+        .select(*_COMMIT, "hour", "from_offset")
+    )
+
+
 def read_from_committed_offsets_of(records: DataFrame, offsets: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
     """The records at or after the group's latest committed offset of each partition.
 
     Partitions without a commit by the group are read from their first offset.
+    The starts are broadcast whatever the commit log's size: they are one short
+    row per topic partition.
     """
     starts = latest_commits(offsets.filter(F.col("group_id") == group)).select(
         "topic", "partition", F.col("committed_offset").alias("_start")
     )
     wanted = (
-        records.join(starts, ["topic", "partition"], "left")
+        records.join(F.broadcast(starts), ["topic", "partition"], "left")
         .filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
         .select(*POSITION, "timestamp", "key", "value")
     )
