@@ -19,7 +19,7 @@ from cdcbundle.operators.decode import ACCEPTED
 from cdcbundle.operators.positions import POSITION, distinct_positions
 from cdcbundle.plans.feed import change_records, field_values
 from cdcbundle.plans.landing import land_changes
-from cdcbundle.plans.state import DELETE_OP, newest_changes, row_changes
+from cdcbundle.plans.state import DELETE_OP, landed_row_changes, newest_changes
 from cdcbundle.session import run_folder
 from cdcbundle.sources.sinks import write_table
 from cdcbundle.sources.tables import path_exists
@@ -27,6 +27,11 @@ from cdcbundle.streaming.field_state import current_rows, start_table
 
 COUNTS = ("records", "tombstones", "rejected", "accepted", "inserted", "updated", "deleted", "rows_after")
 LOG = "day date, run string, " + ", ".join(f"{name} bigint" for name in COUNTS)
+# What the merge reads of the landing table.
+LANDED = (
+    "partition int, offset bigint, op string, ts_ms bigint, lsn string, has_after boolean, field_row_id int, organization_id int, branch_id int, "
+    "entity_field_id int, record_id int, value string, value_json string, updated_by int, updated_at timestamp, deleted_at timestamp, outcome string"
+)
 
 
 def load_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +63,9 @@ def load_day(records: DataFrame, day: date, folder: str) -> None:
     rows = records.filter((F.col("timestamp") >= F.lit(begin)) & (F.col("timestamp") < F.lit(begin + timedelta(days=1))))
     run = f"{folder}/runs/{uuid.uuid4().hex}"
     land_changes(rows, f"{run}/landed")
-    write_table(newest_changes(row_changes(rows, repeats=True)), f"{run}/changes")
+    landed = spark.read.schema(LANDED).parquet(f"{run}/landed")
+    write_table(newest_changes(landed_row_changes(landed.filter(F.col("outcome") == ACCEPTED))), f"{run}/changes")
 
-    landed = spark.read.schema("partition int, outcome string").parquet(f"{run}/landed")
     accepted, refused = landed.agg(F.count_if(F.col("outcome") == ACCEPTED), F.count_if(F.col("outcome") != ACCEPTED)).first()
     total = distinct_positions(rows.select(*POSITION)).count()
     new = spark.read.parquet(f"{run}/changes").withColumn("new", F.lit(True))
@@ -82,12 +87,23 @@ def loaded_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_all_days(export: DataFrame, records: DataFrame, folder: str) -> DataFrame:
-    """Load every day that has records, in order; return the log of those days."""
+    """Load every day that has records, in order; return the log of those days.
+
+    The records of the days to load are first dealt out by day, so that no run
+    reads those of other days.
+    """
     begin_loads(export, folder)
-    days = sorted(row["day"] for row in records.select(utc_day(F.col("timestamp")).alias("day")).distinct().collect())
+    spark, day_of = records.sparkSession, utc_day(F.col("timestamp"))
+    done = {row["day"] for row in load_log(spark, folder).collect()}
+    days = sorted({row["day"] for row in records.select(day_of.alias("day")).distinct().collect()} - done)
+    if days:
+        arrived = f"{folder}/arrived/{uuid.uuid4().hex}"
+        waiting = records.withColumn("_day", day_of).filter(F.col("_day").isin(days))
+        waiting.write.partitionBy("_day").parquet(arrived)
+        dealt = spark.read.schema(waiting.schema).parquet(arrived)
     for day in days:
-        load_day(records, day, folder)
-    return load_log(records.sparkSession, folder).filter("day IS NOT NULL").select("day", *COUNTS)
+        load_day(dealt.filter(F.col("_day") == day).drop("_day"), day, folder)
+    return load_log(spark, folder).filter("day IS NOT NULL").select("day", *COUNTS)
 
 
 def daily_state_load(spark: SparkSession, folder: str) -> DataFrame:

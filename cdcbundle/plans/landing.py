@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cdcbundle.functions.render import render_message
 from cdcbundle.operators.decode import ACCEPTED, TOMBSTONE
 from cdcbundle.operators.positions import distinct_positions
-from cdcbundle.plans.feed import change_records, classify, is_rejected, messages
+from cdcbundle.plans.feed import change_records, classify, current, is_rejected, messages
 from cdcbundle.sources.sinks import write_table, write_text_lines
 
 
@@ -93,11 +93,15 @@ def land_changes(records: DataFrame, path: str, log_path: str | None = None) ->
     refused record is a row, not an error.  The message log is written only
     when ``log_path`` is given.
     """
-    rows = distinct_positions(classify(records)).filter(F.col("outcome") != TOMBSTONE)
     table = landing_columns(
-        rows, F.col("outcome"), F.when(F.col("outcome") != ACCEPTED, F.col("value")).alias("rejected_value")
+        classify(records).filter(F.col("outcome") != TOMBSTONE),
+        F.coalesce(current().getField("branch_id"), F.lit(0)).cast("int").alias("branch_id"),
+        F.col("message.after").isNotNull().alias("has_after"),
+        "topic",
+        "outcome",
+        F.when(F.col("outcome") != ACCEPTED, F.col("value")).alias("rejected_value"),
     )
-    write_table(table, path, partition_by=["outcome"])
+    write_table(distinct_positions(table).drop("topic"), path, partition_by=["outcome"])
     if log_path:
         write_text_lines(message_log(records), log_path)
 

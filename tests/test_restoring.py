@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cdcbundle.operators.positions import with_offsets, within
 from cdcbundle.plans import daily, lateness, landing, monitoring, published, state
+from cdcbundle.plans import feed as plans_feed
 from cdcbundle.plans.bundles import backfill_bundles, encoded_bundles
 from cdcbundle.schemas import DUMP_SCHEMA, ENTITY_FIELDS_SCHEMA, FIELD_VALUES_SCHEMA
 from cdcbundle.sources.tables import read_changes, topic_options
@@ -219,3 +220,25 @@ def test_daily_loads_count_as_a_whole(spark, tmp_path, monkeypatch, broken_at):
         found = sorted(tuple(r)[1:] for r in daily.load_all_days(start, records, folder).collect())
         assert found == [(2, 0, 0, 2, 0, 0, 1, 1), (4, 0, 1, 3, 1, 1, 1, 2)]
     assert [(r["id"], r["value"]) for r in daily.loaded_state(spark, folder).collect()] == [(1, "v")]
+
+
+@pytest.fixture
+def decoded(monkeypatch):
+    """How many records each call of the decoder was given."""
+    counts, decode = [], plans_feed.decode_envelopes
+
+    def counted(records, **options):
+        counts.append(records.count())
+        return decode(records, **options)
+
+    monkeypatch.setattr(plans_feed, "decode_envelopes", counted)
+    return counts
+
+
+def test_daily_loads_decode_each_record_once(spark, tmp_path, decoded):
+    records = feed(spark, *(change(n, after=image(n + 1, branch_id=n)) for n in range(4)), offsets=[0, 1, 2, 43_200])
+    folder = str(tmp_path / "loads")
+    daily.load_all_days(export(spark), records, folder)
+    assert decoded == [3, 1]
+    expected = state.apply_changes_to_snapshot_of(export(spark), records)
+    assert sorted(daily.loaded_state(spark, folder).select(expected.columns).collect()) == sorted(expected.collect())
