@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcbundle.operators.bundle import WINDOW, bundle_messages, output_records
-from cdcbundle.operators.decode import ACCEPTED, image_key
+from cdcbundle.operators.decode import ACCEPTED, UNKNOWN_FIELD, image_key
 from cdcbundle.operators.positions import POSITION, distinct_positions
 from cdcbundle.plans.bundles import OUTPUT_TOPIC, accepted_rows, encoded_bundles
 from cdcbundle.plans.feed import change_records, classify
@@ -48,18 +48,25 @@ def consume_bundles(spark: SparkSession, folder: str) -> DataFrame:
 def repaired_bundles(records: DataFrame) -> DataFrame:
     """Every bundle that lacks messages refused for unexpected fields only, built anew with them.
 
-    Only the keys and windows of the recovered messages are bundled again.
+    Every record is decoded once, to learn its outcome, key and window.  Only the
+    keys and windows of the recovered messages are bundled again, and only their
+    messages are decoded in full.
     ``recovered`` counts those, and ``replaces`` tells whether the bundle was
     published before without them.
     """
-    refused = distinct_positions(classify(records).filter("outcome = 'unknown_field'"))
-    raw = refused.select(*POSITION, F.col("arrival").alias("timestamp"), "timestamp_type", "key", "value")
+    refused = F.when(F.col("outcome") == UNKNOWN_FIELD, F.col("value")).alias("value")
+    known = checkpointed(classify(records).filter(F.col("outcome").isin(ACCEPTED, UNKNOWN_FIELD)).select(*POSITION, "arrival", "outcome", "record_key", refused))
+    raw = distinct_positions(known.filter(F.col("outcome") == UNKNOWN_FIELD)).select(*POSITION, F.col("arrival").alias("timestamp"), "value")
     columns = [*POSITION, "arrival", "record_key", "message"]
     recovered = checkpointed(classify(raw, lenient=True).filter(F.col("outcome") == ACCEPTED).select(*columns))
     window = F.window("arrival", WINDOW)["start"].alias("window_start")
     touched = recovered.groupBy(F.col("record_key").alias("key"), window).agg(F.count("*").cast("int").alias("recovered"))
-    accepted = accepted_rows(records).select(*columns, window)
-    mates = accepted.join(touched.withColumnRenamed("key", "record_key"), ["record_key", "window_start"], "left_semi").select(*columns)
+    bundle = ["record_key", "window_start"]
+    repaired = touched.select(F.col("key").alias("record_key"), "window_start")
+    places = known.filter(F.col("outcome") == ACCEPTED).select(*POSITION, "record_key", window).join(repaired, bundle, "left_semi")
+    places = places.select(*(F.col(c).alias(f"_{c}") for c in POSITION))
+    again = records.join(places, F.expr(" AND ".join(f"{c} <=> _{c}" for c in POSITION)), "left_semi")
+    mates = accepted_rows(again).select(*columns, window).join(repaired, bundle, "left_semi").select(*columns)
     bundles = bundle_messages(mates.union(recovered)).join(touched, ["key", "window_start"])
     return bundles.select(
         "key", "window_start", "window_end", "message_count", "recovered", (F.col("message_count") > F.col("recovered")).alias("replaces"), "positions", "payload"

@@ -242,3 +242,11 @@ def test_daily_loads_decode_each_record_once(spark, tmp_path, decoded):
     assert decoded == [3, 1]
     expected = state.apply_changes_to_snapshot_of(export(spark), records)
     assert sorted(daily.loaded_state(spark, folder).select(expected.columns).collect()) == sorted(expected.collect())
+
+
+def test_repair_decodes_again_only_what_it_bundles(spark, decoded):
+    """Of five records one is refused, and one more is in its bundle."""
+    records = feed(spark, *(change(n, after=image(n + 1)) for n in range(4)), change(4, after=image(9, sync_token="x")), offsets=[0, 1, 2, 3, 3])
+    records = records.withColumn("partition", F.when(F.col("value").contains("sync_token"), 1).otherwise(0))
+    assert [r["message_count"] for r in published.repaired_bundles(records).collect()] == [2]
+    assert decoded == [5, 1, 1]
