@@ -23,6 +23,7 @@ from cdcbundle.llm.tables import settled, table
 SIZES = (4, 5, 6)
 BITS = 20
 REJECT_AT = 0.7
+BLOCK_ROWS = 250
 
 
 def grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -74,18 +75,39 @@ class GramModel:
         return 1 / (1 + np.exp(-np.clip(total + self.intercept, -40, 40)))
 
 
-def fit_logistic(rows: np.ndarray, columns: np.ndarray, scale: np.ndarray, labels: np.ndarray, steps: int = 300):
+def marked(bits: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the bits set in each row of a packed table of ``count`` columns, one row after another, and each row's bounds among them."""
+    columns, lengths = [np.empty(0, np.min_scalar_type(count))], [np.zeros(1, np.int64)]
+    for start in range(0, len(bits), BLOCK_ROWS):
+        block = np.unpackbits(bits[start : start + BLOCK_ROWS], axis=1, count=count)
+        columns.append(np.nonzero(block)[1].astype(columns[0].dtype))
+        lengths.append(block.sum(1, dtype=np.int64))
+    return np.concatenate(columns), np.cumsum(np.concatenate(lengths))
+
+
+def fit_logistic(bits: np.ndarray, scale: np.ndarray, labels: np.ndarray, steps: int = 300):
     """Logistic regression with an absolute-value penalty on sparse 0/1 features times ``scale``.
 
-    The penalty shrinks as the examples grow in number, as chance differences do.
-    Returns the weights, already multiplied by ``scale``, and the intercept.
-    Solved by accelerated proximal gradient steps.
+    ``bits`` has a row of packed features for each label.  The penalty shrinks
+    as the examples grow in number, as chance differences do.  Returns the
+    weights, already multiplied by ``scale``, and the intercept.  Solved by
+    accelerated proximal gradient steps, which go through the examples in blocks:
+    beside the features that are set, two bytes each, little memory is needed.
     """
     n, k = len(labels), len(scale)
     penalty = 0.01 / np.sqrt(n)
-    values = scale[columns]
-    ahead = lambda w: np.bincount(rows, values * w[columns], n)
-    back = lambda e: np.bincount(columns, values * e[rows], k)
+    columns, bounds = marked(bits, k)
+    blocks = [(start, min(n, start + BLOCK_ROWS)) for start in range(0, n, BLOCK_ROWS)]
+    inside = lambda start, stop: columns[bounds[start] : bounds[stop]]
+    spread = lambda values, start, stop: np.repeat(values, np.diff(bounds[start : stop + 1]))
+
+    def ahead(w: np.ndarray) -> np.ndarray:
+        scaled = scale * w
+        return np.concatenate([np.bincount(spread(np.arange(j - i), i, j), scaled[inside(i, j)], j - i) for i, j in blocks])
+
+    def back(e: np.ndarray) -> np.ndarray:
+        return scale * sum(np.bincount(inside(i, j), spread(e[i:j], i, j), k) for i, j in blocks)
+
     probe = np.ones(k)
     for _ in range(15):
         probe = back(ahead(probe / np.linalg.norm(probe)))
@@ -147,17 +169,14 @@ def train(training: DataFrame, features: int = 3000) -> GramModel:
         places = model.place()
         for batch in batches:
             for part in slices(batch):
-                rows, at = model.present(part.column("text"), places)
-                bounds = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_pydict(
-                    {"label": part.column("label").cast(pa.int32()), "at": pa.ListArray.from_arrays(bounds, at.astype(np.int32))}
-                )
-
-    described = training.mapInArrow(describe, "label int, at array<int>").toPandas()
-    lengths = described["at"].map(len).to_numpy()
-    rows = np.repeat(np.arange(len(described)), lengths)
-    columns = np.concatenate([*described["at"], np.empty(0, np.int64)]).astype(np.int64)
-    weights, intercept = fit_logistic(rows, columns, model.weights, described["label"].to_numpy(float))
+                present = np.zeros((part.num_rows, len(model.buckets)), bool)
+                present[model.present(part.column("text"), places)] = True
+                bits = [row.tobytes() for row in np.packbits(present, axis=1)]
+                yield pa.RecordBatch.from_pydict({"label": part.column("label").cast(pa.int32()), "bits": pa.array(bits, pa.binary())})
+
+    described = training.mapInArrow(describe, "label int, bits binary").collect()  # a bit for each text and n-gram
+    bits = np.frombuffer(b"".join(r["bits"] for r in described), np.uint8).reshape(len(described), -1)
+    weights, intercept = fit_logistic(bits, model.weights, np.array([r["label"] for r in described], float))
     used = np.flatnonzero(weights)
     return GramModel(float(intercept), model.buckets[used], weights[used])
 

@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 
 from cdcbundle.llm import decontamination, lines, near_duplicates, packing, quality, secrets, sharding, token_files, toxicity, urls
+from cdcbundle.llm.tables import settled
 from cdcbundle.llm.tokens import TokenIds, vocabulary_path
 
 DRAW = random.Random(5)
@@ -154,6 +156,19 @@ def test_toxicity_generalises_to_held_out_texts(spark):
     assert toxicity.train_on_labels(rows, labels.limit(0)).weights.size == 0
 
 
+def test_toxicity_training_takes_little_memory_beside_the_tasks(spark):
+    few = lambda n: " ".join(random.Random(n).choices(VOCABULARY[:200] if n % 2 else VOCABULARY[50:250], k=600))
+    training = settled(spark.createDataFrame([(few(n), n % 2) for n in range(1000)], "text string, label int"))
+    tracemalloc.start()
+    try:
+        model = toxicity.train(training)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.weights)
+    assert peak < 32e6  # each text has over a thousand of the model's n-grams
+
+
 def test_quality_counts_and_exact_binomial_cutoffs():
     text = "a b c a b c a\n\n# b\n# b\n"
     assert quality.text_counts(text) == (11, 11, 2, 1, 7, 3, 0)
