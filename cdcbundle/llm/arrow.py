@@ -31,6 +31,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES)
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # Python workers live on between stages and would keep it
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

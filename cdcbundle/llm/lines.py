@@ -116,7 +116,8 @@ def verified(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
         return pd.Series([edit_distance(x, y, edits) for x, y in zip(a, b)], dtype="Int32")
 
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    return settled(both.select("a", "b", distance("x", "y").alias("edits")).filter(F.col("edits").isNotNull()))
+    measured = settled(both.select("a", "b", distance("x", "y").alias("edits")))  # else the filter would measure each pair a second time
+    return measured.filter(F.col("edits").isNotNull())
 
 
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -48,21 +46,17 @@ def numbered(df: DataFrame, *groups: str, name: str) -> DataFrame:
     return inside.join(offsets, part).withColumn(name, F.col("_before") + F.col("_row")).drop("_at", "_part", "_before", "_row")
 
 
-def sieved(df: DataFrame, column: str, wanted: DataFrame, buckets: int = 256) -> DataFrame:
+def sieved(df: DataFrame, column: str, wanted: DataFrame, words: int = 1 << 17) -> DataFrame:
     """Rows of ``df`` whose hash ``column`` may occur in the same column of ``wanted``, before a join on it.
 
-    The wanted hashes are marked in a bitmap of ``buckets`` times 4 KB, whatever
-    their number.  No wanted row is lost; the more hashes are wanted, the more
-    others pass, which the join then removes.
+    The wanted hashes are marked in a bitmap of at most ``words`` integers,
+    whatever their number, which every task gets.  No wanted row is lost; the more
+    hashes are wanted, the more others pass, which the join then removes.
+    Spark tests the bits itself: a Python function here would hold a second
+    Python process beside that of the step that reads the rows.
     """
-    spread = F.pmod(column, F.lit(buckets * 32768))
-    marked = wanted.groupBy(F.bitmap_bucket_number(spread).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spread)).alias("bits"))
-    bitmap = np.zeros((buckets + 1, 4096), np.uint8)
-    for row in marked.collect():  # at most ``buckets`` + 1 rows
-        bitmap[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-
-    @F.pandas_udf("boolean")
-    def marks(bucket: pd.Series, bit: pd.Series) -> pd.Series:
-        return pd.Series((bitmap[bucket, bit // 8] >> (bit % 8).astype(np.uint8)) & 1 > 0)
-
-    return df.filter(marks(F.bitmap_bucket_number(spread), F.bitmap_bit_position(spread)))
+    spread = F.pmod(column, F.lit(words * 64))
+    word, bit = F.shiftright(spread, 6), F.pmod(spread, F.lit(64)).cast("int")
+    marked = wanted.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+    marked = marked.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return df.join(F.broadcast(marked), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")

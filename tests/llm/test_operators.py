@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cdcbundle.llm import decontamination, lines, near_duplicates, packing, quality, secrets, sharding, token_files, toxicity, urls
-from cdcbundle.llm.tables import settled
+from cdcbundle.llm.tables import settled, sieved
 from cdcbundle.llm.tokens import TokenIds, vocabulary_path
 
 DRAW = random.Random(5)
@@ -143,6 +143,32 @@ def test_lines_of_a_chain_form_one_class(spark):
     assert {r["first_doc_id"] for r in found.values()} == {1}
 
 
+def test_texts_are_fetched_and_compared_by_one_python_step_at_a_time(spark, monkeypatch):
+    steps = []
+
+    def counted(df):
+        steps.append(len(re.findall("ArrowEvalPython|MapInArrow", df._jdf.queryExecution().executedPlan().toString())))
+        return settled(df)
+
+    monkeypatch.setattr(lines, "settled", counted)
+    monkeypatch.setattr(near_duplicates, "settled", counted)
+    pairs = settled(spark.createDataFrame([(1, 2), (1, 3)], "a long, b long"))
+    texts = [(1, "a line that is here twice"), (2, "a line that is here twicf"), (3, "something else altogether"), (4, "not asked for")]
+    found = lines.verified(pairs, spark.createDataFrame(texts, "line_id long, line string"), 2)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 1)]
+    words = [f"w{n}" for n in range(40)]
+    documents = [(1, " ".join(words)), (2, " ".join(words[1:])), (3, " ".join(words[::-1])), (4, "not asked for")]
+    found = near_duplicates.near_links(pairs, spark.createDataFrame(documents, "doc_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    assert len(steps) == 4 and max(steps) == 1
+
+
+def test_sieve_loses_no_wanted_hash(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash")
+    passed = {r["id"] for r in sieved(rows, "hash", rows.filter("id % 50 = 0").select("hash")).collect()}
+    assert passed >= set(range(0, 20_000, 50)) and len(passed) < 500
+
+
 def test_toxicity_generalises_to_held_out_texts(spark):
     # Texts and insults are made up for the test.
     toxic = lambda n: n % 4 == 0
