@@ -11,12 +11,11 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cdcbundle.functions.time import utc_day
 from cdcbundle.operators.decode import ACCEPTED
-from cdcbundle.operators.positions import POSITION, distinct_positions
 from cdcbundle.plans.feed import change_records, field_values
 from cdcbundle.plans.landing import land_changes
 from cdcbundle.plans.state import DELETE_OP, landed_row_changes, newest_changes
@@ -49,8 +48,9 @@ def begin_loads(export: DataFrame, folder: str) -> None:
     spark = export.sparkSession
     if not path_exists(spark, f"{folder}/log"):
         run = f"{folder}/runs/{uuid.uuid4().hex}"
-        start_table(export, f"{run}/changes")
-        _log_run(spark, folder, None, run, {"rows_after": spark.read.parquet(f"{run}/changes").count()})
+        counted = Observation()
+        start_table(export.observe(counted, F.count("*").alias("rows_after")), f"{run}/changes")
+        _log_run(spark, folder, None, run, counted.get)
 
 
 def load_day(records: DataFrame, day: date, folder: str) -> None:
@@ -62,14 +62,14 @@ def load_day(records: DataFrame, day: date, folder: str) -> None:
     begin = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
     rows = records.filter((F.col("timestamp") >= F.lit(begin)) & (F.col("timestamp") < F.lit(begin + timedelta(days=1))))
     run = f"{folder}/runs/{uuid.uuid4().hex}"
-    land_changes(rows, f"{run}/landed")
+    landing = land_changes(rows, f"{run}/landed")
     landed = spark.read.schema(LANDED).parquet(f"{run}/landed")
     write_table(newest_changes(landed_row_changes(landed.filter(F.col("outcome") == ACCEPTED))), f"{run}/changes")
 
-    accepted, refused = landed.agg(F.count_if(F.col("outcome") == ACCEPTED), F.count_if(F.col("outcome") != ACCEPTED)).first()
-    total = distinct_positions(rows.select(*POSITION)).count()
-    new = spark.read.parquet(f"{run}/changes").withColumn("new", F.lit(True))
-    known = spark.read.parquet(*(f"{row['run']}/changes" for row in done)).join(new, "id", "left_semi").withColumn("new", F.lit(False))
+    changes = spark.read.parquet(f"{run}/changes")
+    new = changes.withColumn("new", F.lit(True))
+    known = spark.read.schema(changes.schema).parquet(*(f"{row['run']}/changes" for row in done))
+    known = known.join(new, "id", "left_semi").withColumn("new", F.lit(False))
     version = F.struct("order", "op", "new")
     both = known.union(new).groupBy("id").agg(F.max(F.when(~F.col("new"), version)).alias("before"), F.max(version).alias("after"))
     was, lives = (F.coalesce(F.col(f"{when}.op") != DELETE_OP, F.lit(False)) for when in ("before", "after"))
@@ -77,7 +77,8 @@ def load_day(records: DataFrame, day: date, folder: str) -> None:
         F.count_if(lives & ~was).alias("inserted"), F.count_if(lives & was & F.col("after.new")).alias("updated"), F.count_if(was & ~lives).alias("deleted")
     ).first()
     start = next(row["rows_after"] for row in done if row["day"] == max((r["day"] for r in done if r["day"]), default=None))
-    counts = {"records": total, "tombstones": total - accepted - refused, "rejected": refused, "accepted": accepted, **moved.asDict()}
+    tombstones = landing["records"] - landing["accepted"] - landing["rejected"]
+    counts = landing | {"tombstones": tombstones} | moved.asDict()
     _log_run(spark, folder, day, run, counts | {"rows_after": start + moved["inserted"] - moved["deleted"]})
 
 

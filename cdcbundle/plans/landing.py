@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cdcbundle.functions.render import render_message
@@ -84,7 +84,7 @@ def message_log(records: DataFrame) -> DataFrame:
     return messages(records, line).select("partition", "offset", "line")
 
 
-def land_changes(records: DataFrame, path: str, log_path: str | None = None) -> None:
+def land_changes(records: DataFrame, path: str, log_path: str | None = None) -> dict[str, int]:
     """Write the landing table and the quarantine in one pass over the input.
 
     Rows are partitioned by ``outcome``: ``outcome=accepted`` is the landing
@@ -92,18 +92,29 @@ def land_changes(records: DataFrame, path: str, log_path: str | None = None) ->
     ``value``), and tombstones are dropped.  Decoding never stops the job: a
     refused record is a row, not an error.  The message log is written only
     when ``log_path`` is given.
+
+    Returns how many positions had ``records``, and how many of those were
+    ``accepted`` and ``rejected``, counted while they are written.
     """
     table = landing_columns(
-        classify(records).filter(F.col("outcome") != TOMBSTONE),
+        classify(records),
         F.coalesce(current().getField("branch_id"), F.lit(0)).cast("int").alias("branch_id"),
         F.col("message.after").isNotNull().alias("has_after"),
         "topic",
         "outcome",
         F.when(F.col("outcome") != ACCEPTED, F.col("value")).alias("rejected_value"),
     )
-    write_table(distinct_positions(table).drop("topic"), path, partition_by=["outcome"])
+    counted = Observation()
+    rows = distinct_positions(table, F.col("outcome") == TOMBSTONE).observe(
+        counted,
+        F.count("*").alias("records"),
+        F.count_if(F.col("outcome") == ACCEPTED).alias("accepted"),
+        F.count_if(F.col("outcome") != ACCEPTED).alias("rejected"),
+    )
+    write_table(rows.filter("outcome IS NOT NULL").drop("topic"), path, partition_by=["outcome"])
     if log_path:
         write_text_lines(message_log(records), log_path)
+    return counted.get
 
 
 def decode_changes(spark: SparkSession, folder: str) -> DataFrame:

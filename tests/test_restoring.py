@@ -244,6 +244,25 @@ def test_daily_loads_decode_each_record_once(spark, tmp_path, decoded):
     assert sorted(daily.loaded_state(spark, folder).select(expected.columns).collect()) == sorted(expected.collect())
 
 
+def test_landing_counts_positions_as_it_writes(spark, tmp_path):
+    """The counts need no second pass over the records; of differing copies of a position, a tombstone gives way.  All rows are made up."""
+    records = feed(spark, change(1, after=image(1)), change(2, after=image(2)), {"odd": 1}, change(4), change(5), offsets=[0, 0, 1, 2, 3])
+    records = records.withColumn("value", F.when(F.col("offset") < 2, F.col("value")))
+    gone = records.filter("offset = 0").withColumn("value", F.lit(None).cast("binary"))
+    for n, rows in enumerate([records, gone.union(records), records.union(gone), gone.union(gone), records.limit(0)]):
+        counts = landing.land_changes(rows, str(tmp_path / str(n)))
+        expected = (4, 1, 1) if n < 3 else (int(n == 3), 0, 0)
+        assert (counts["records"], counts["accepted"], counts["rejected"]) == expected
+        assert n >= 3 or spark.read.parquet(str(tmp_path / str(n))).count() == 2
+
+
+def test_a_day_without_records_is_logged(spark, tmp_path):
+    folder = str(tmp_path / "loads")
+    daily.begin_loads(export(spark), folder)
+    daily.load_day(feed(spark, change(1, after=image(1))), START.date() - timedelta(days=1), folder)
+    assert [tuple(r)[2:] for r in daily.load_log(spark, folder).filter("day IS NOT NULL").collect()] == [(0,) * 8]
+
+
 def test_repair_decodes_again_only_what_it_bundles(spark, decoded):
     """Of five records one is refused, and one more is in its bundle."""
     records = feed(spark, *(change(n, after=image(n + 1)) for n in range(4)), change(4, after=image(9, sync_token="x")), offsets=[0, 1, 2, 3, 3])
