@@ -125,6 +125,25 @@ def test_stays_in_a_choice_value(spark, monkeypatch, block):
     assert found == {"open": (3, 2, 1, 3.0), "won": (3, 1, 0, 2.0)}
 
 
+def test_history_of_some_fields_walks_only_their_rows(spark, monkeypatch):
+    """Row 1 always has field 3, row 2 never, rows 4 to 6 change from or to it, and row 7 is only deleted."""
+    walked, previous = [], state.previous_row
+
+    def watched(rows, *args):
+        walked.append({r["id"] for r in rows.select("id").collect()})
+        return previous(rows, *args)
+
+    monkeypatch.setattr(state, "previous_row", watched)
+    start = export(spark, *({"id": n, "organization_id": 7, "entity_field_id": field, "record_id": 1, "value": "a"} for n, field in ((1, 3), (2, 4), (4, 4), (5, 3))))
+    moves = [(1, 3, "b"), (2, 4, "b"), (4, 3, "a"), (4, 3, "b"), (5, 4, "b"), (5, 3, "c"), (6, 4, None), (6, 3, "a"), (6, 4, "a")]
+    events = [change(n, after=image(row, field=field, value=value)) for n, (row, field, value) in enumerate(moves)]
+    records = feed(spark, *events, change(20, "d", before=image(5)), change(21, "d", before=image(7)))
+    fields = spark.createDataFrame([(3,), (3,), (None,)], "entity_field_id int")
+    found, every = state.field_row_versions(start, records, fields), state.field_row_versions(start, records)
+    assert walked == [{1, 4, 5, 6, 7}, {1, 2, 4, 5, 6, 7}]
+    assert sorted(found.collect(), key=str) == sorted(every.filter("id != 2").collect(), key=str)
+
+
 def test_a_time_beyond_all_calendars_stops_no_job(spark):
     far = 9_999_999_999_999_999
     records = feed(spark, change(0, after=image(1), before=image(1, value="w"), ts_ms=far) | {"source": {"ts_ms": far, "lsn": 1}}, change(1, after=image(1), ts_ms=5))
